@@ -87,7 +87,8 @@ def box_stats_from_counts(counts: DataFrame, groups: list[str], value: str = "va
 
 def iqr_fences(counts: DataFrame, groups: list[str], value: str = "value", k: float = 1.5) -> DataFrame:
     """q1, q3, iqr, lower and upper fences, and the count strictly outside them, per group."""
-    q = quantiles_from_counts(counts, groups, [0.25, 0.75], value).withColumnsRenamed({"q0": "q1", "q1": "q3"})
+    q = quantiles_from_counts(counts, groups, [0.25, 0.75], value)
+    q = q.select(*groups, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {"lower": F.col("q1") - k * F.col("iqr"), "upper": F.col("q3") + k * F.col("iqr")}
     )

@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "crashlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "crashlens", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC clock)."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
