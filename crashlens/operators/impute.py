@@ -18,7 +18,7 @@ Method, all in Spark:
    rows of a big group spread evenly over the buckets. The join condition
    ``lo <= position < hi`` picks the one interval that holds the row.
 
-The interval table is written to the checkpoint folder once and its size is
+The interval table is written to the shared checkpoint folder once and its size is
 checked; below ``BROADCAST_INTERVAL_ROWS`` it is broadcast, so the large
 table is never shuffled for a draw; above it the join shuffles on
 (group, bucket), which stays balanced.
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.draws import seeded_hash
-from crashlens.session import checkpoint_root
+from crashlens.session import scratch_dir
 
 BUCKETS = 1024
 BROADCAST_INTERVAL_ROWS = 2_000_000
@@ -72,9 +72,15 @@ def donor_intervals(df: DataFrame, cols: list[str], groups: list[str]) -> DataFr
 
 
 def materialize_intervals(intervals: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint a (small) interval table and report whether it may be broadcast."""
-    checkpoint_root(intervals.sparkSession)
-    stored = intervals.checkpoint(eager=True)
+    """Write a (small) interval table to the shared folder and report whether it may be broadcast.
+
+    Reading the written table back cuts the lineage, so a lost executor
+    re-reads it instead of recomputing the donor aggregation.
+    """
+    spark = intervals.sparkSession
+    path = scratch_dir(spark, "donor_intervals")
+    intervals.write.parquet(path)
+    stored = spark.read.parquet(path)
     return stored, stored.count() <= BROADCAST_INTERVAL_ROWS
 
 

@@ -17,7 +17,8 @@ from crashlens.operators import geo, recode
 from crashlens.operators.profile import missing_profile
 from crashlens.schemas import CLEAN_CRASH_COLUMNS, CLEAN_CRASHES, COUNTERS, LOCATION_FIELDS, VEHICLE_TYPES
 from crashlens.session import output_dir
-from crashlens.sources.feeds import current_crashes
+from crashlens.sources.feeds import current_crashes, table_path
+from crashlens.sources.published import published_table
 
 
 def geo_valid(current: DataFrame) -> DataFrame:
@@ -44,25 +45,38 @@ def clean_frame(current: DataFrame) -> DataFrame:
     return df.select(*CLEAN_CRASH_COLUMNS)
 
 
-def clean_crash_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean crash table without writing it."""
-    return clean_frame(current_crashes(spark, data_dir))
+def clean_crash_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The published clean crash table (built from the feed when not yet written)."""
+    table = published_table(
+        spark,
+        "clean_crashes",
+        [table_path(data_dir, "crash_reports")],
+        lambda: clean_frame(current_crashes(spark, data_dir)),
+        rebuild=rebuild,
+    )
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_CRASHES.fields])
 
 
 def clean_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the crash cleaning job: write the clean table and its audits, return the table.
 
-    Written under the shared output root: ``clean`` (the table), ``retention``
-    (rows removed per rule; removed plus kept equals the input) and
-    ``missing_before`` / ``missing_after`` (null profiles).
+    The clean table is published in the shared folder. Beside it the job
+    writes ``retention`` (rows removed per rule; removed plus kept equals the
+    input, checked here) and ``missing_before`` / ``missing_after`` (null
+    profiles of the current and the clean table).
     """
     from crashlens.plans.crash_audits import retention_audit
 
-    out = output_dir(spark, "clean_crashes", data_dir)
+    out = output_dir(spark, "clean_crashes_audits", data_dir)
     current = current_crashes(spark, data_dir)
-    clean_frame(current).write.mode("overwrite").parquet(f"{out}/clean")
-    clean = spark.read.schema(CLEAN_CRASHES).parquet(f"{out}/clean")
-    retention_audit(current).write.mode("overwrite").parquet(f"{out}/retention")
+    clean = clean_crash_table(spark, data_dir, rebuild=True)
+    retention = retention_audit(current)
+    retention.write.mode("overwrite").parquet(f"{out}/retention")
+    stored = spark.read.parquet(f"{out}/retention")
+    rules = stored.orderBy("rule_order").collect()
+    removed, remaining = sum(r["removed"] for r in rules), rules[-1]["remaining"]
+    if removed + remaining != current.count() or remaining != clean.count():
+        raise RuntimeError("crash row accounting does not balance: removed plus kept differs from the input")
     missing_profile(current, "crashes_current").write.mode("overwrite").parquet(f"{out}/missing_before")
     missing_profile(clean, "crashes_clean").write.mode("overwrite").parquet(f"{out}/missing_after")
     return clean

@@ -15,7 +15,8 @@ from crashlens.functions.timeparse import parse_crash_datetime
 from crashlens.operators import impute, recode
 from crashlens.schemas import CLEAN_PERSON_COLUMNS, PERSON_LABELS
 from crashlens.session import output_dir
-from crashlens.sources.feeds import current_persons
+from crashlens.sources.feeds import current_persons, table_path
+from crashlens.sources.published import published_table
 
 GROUP = ["person_type", "person_injury"]
 # Labels that take the overall mode after the group draws; emotional status
@@ -64,19 +65,25 @@ def clean_frame(current: DataFrame, seed: int = 42) -> DataFrame:
     return df.select(*CLEAN_PERSON_COLUMNS)
 
 
-def clean_person_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """The clean person table without writing it."""
-    return clean_frame(current_persons(spark, data_dir), seed)
+def clean_person_table(spark: SparkSession, data_dir: str, seed: int = 42, rebuild: bool = False) -> DataFrame:
+    """The published clean person table (built from the feed when not yet written)."""
+    return published_table(
+        spark,
+        "clean_persons",
+        [table_path(data_dir, "person_reports")],
+        lambda: clean_frame(current_persons(spark, data_dir), seed),
+        params=(str(seed),),
+        rebuild=rebuild,
+    ).select(*CLEAN_PERSON_COLUMNS)
 
 
 def clean_persons(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Run the person cleaning job: write the clean table and its imputation audit, return the table."""
+    """Run the person cleaning job: publish the clean table and write its imputation audit."""
     from crashlens.plans.profiles import person_imputation_audit
 
-    out = output_dir(spark, "clean_persons", data_dir, str(seed))
+    out = output_dir(spark, "clean_persons_audits", data_dir, str(seed))
     current = current_persons(spark, data_dir)
-    clean_frame(current, seed).write.mode("overwrite").parquet(f"{out}/clean")
-    clean = spark.read.parquet(f"{out}/clean")
+    clean = clean_person_table(spark, data_dir, seed, rebuild=True)
     person_imputation_audit(current, clean).write.mode("overwrite").parquet(f"{out}/imputation_audit")
     return clean
 

@@ -20,6 +20,7 @@ def local_session(
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -68,3 +69,18 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (streaming landings, checkpoints)."""
     return f"{checkpoint_root(spark)}/crashlens/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+# Session options the jobs rely on. Spark 4.1 can report a union of two
+# hash-partitioned inputs as hash-partitioned although it has twice the
+# partitions, and a later join then fails with "Can't zip RDDs with unequal
+# numbers of partitions"; the hot-key joins union such inputs, so that
+# reporting is turned off.
+JOB_OPTIONS = {"spark.sql.unionOutputPartitioning": "false"}
+
+
+def apply_job_options(spark: SparkSession) -> None:
+    """Set the session options the jobs rely on (idempotent)."""
+    for key, value in JOB_OPTIONS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens import schemas
+from crashlens.session import apply_job_options
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,20 +21,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_options(spark)
     """The raw crash feed, read with its declared schema."""
     return spark.read.schema(schemas.CRASH_REPORTS).parquet(table_path(data_dir, "crash_reports"))
 
 
 def read_person_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_options(spark)
     """The raw person feed, read with its declared schema."""
     return spark.read.schema(schemas.PERSON_REPORTS).parquet(table_path(data_dir, "person_reports"))
 
 
 def read_search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_options(spark)
     return spark.read.schema(schemas.SEARCH_PHRASES).parquet(table_path(data_dir, "search_phrases"))
 
 
 def read_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_job_options(spark)
     return spark.read.schema(schemas.REPORT_REQUESTS).parquet(table_path(data_dir, "report_requests"))
 
 
