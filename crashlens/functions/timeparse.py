@@ -19,44 +19,35 @@ _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 _TIME = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
 
 
-def _int(s: Column) -> Column:
-    return s.try_cast("int")
-
+def parse_crash_date(date_col: Column | str) -> Column:
+    """The calendar date of the text, or null when it is not a real date in either format.
 
-def _date_parts(date_col: Column | str):
+    The shape is checked with a regular expression first (exactly four year
+    digits, nothing else around), then the calendar date is read with
+    ``try_to_date``, which gives null for dates such as 30 February.
+    """
     d = strip(date_col)
-    us, iso = d.rlike(_US_DATE), d.rlike(_ISO_DATE)
-    year = F.when(us, F.regexp_extract(d, _US_DATE, 3)).when(iso, F.regexp_extract(d, _ISO_DATE, 1))
-    month = F.when(us, F.regexp_extract(d, _US_DATE, 1)).when(iso, F.regexp_extract(d, _ISO_DATE, 2))
-    day = F.when(us, F.regexp_extract(d, _US_DATE, 2)).when(iso, F.regexp_extract(d, _ISO_DATE, 3))
-    return _int(year), _int(month), _int(day)
+    us = F.when(d.rlike(_US_DATE), F.call_function("try_to_date", d, F.lit("M/d/yyyy")))
+    iso = F.when(d.rlike(_ISO_DATE), F.call_function("try_to_date", d, F.lit("yyyy-MM-dd")))
+    return F.coalesce(us, iso)
 
 
-def _time_parts(time_col: Column | str):
+def parse_crash_time(time_col: Column | str) -> Column:
+    """Seconds after midnight, or null unless the text is H:mm or H:mm:ss within a day."""
     t = strip(time_col)
-    ok = t.rlike(_TIME)
-    hour = _int(F.when(ok, F.regexp_extract(t, _TIME, 1)))
-    minute = _int(F.when(ok, F.regexp_extract(t, _TIME, 2)))
-    sec_text = F.regexp_extract(t, _TIME, 3)
-    second = _int(F.when(ok, F.when(sec_text == "", F.lit("0")).otherwise(sec_text)))
-    valid = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(valid, hour), F.when(valid, minute), F.when(valid, second)
+    parts = F.split(t, ":")
+    hour = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    minute = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    second = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    valid = t.rlike(_TIME) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(valid, hour * 3600 + minute * 60 + second)
 
 
-def parse_crash_date(date_col: Column | str) -> Column:
-    """The calendar date of the text, or null when it is not a real date."""
-    y, m, d = _date_parts(date_col)
-    return F.call_function("try_make_timestamp_ntz", y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-
-
-def parse_crash_time(time_col: Column | str) -> Column:
-    """Seconds after midnight, or null when the time text is invalid."""
-    h, m, s = _time_parts(time_col)
-    return h * 3600 + m * 60 + s
+def combine_date_time(date: Column, seconds: Column) -> Column:
+    """A parsed date plus seconds after midnight as a zone-free timestamp (null if either is null)."""
+    return F.timestamp_add("SECOND", seconds, date.cast("timestamp_ntz"))
 
 
 def parse_crash_datetime(date_col: Column | str, time_col: Column | str) -> Column:
     """Date and time text combined into one timestamp without zone; null when either fails."""
-    y, mo, d = _date_parts(date_col)
-    h, mi, s = _time_parts(time_col)
-    return F.call_function("try_make_timestamp_ntz", y, mo, d, h, mi, s.cast("decimal(8,6)"))
+    return combine_date_time(parse_crash_date(date_col), parse_crash_time(time_col))
