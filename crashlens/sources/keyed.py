@@ -61,6 +61,12 @@ class KeyedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
 
+    def replace(self, table: DataFrame, batch_id: str) -> None:
+        """Commit ``table`` as the next version as it is."""
+        version = self.committed_versions()[-1] + 1
+        table.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        self._commit(version, batch_id)
+
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Upsert ``batch``: per key keep the row with the greatest version column (stored row on ties)."""
         current = self.read()
