@@ -2,7 +2,292 @@
 
 Each constant reads the feed tables registered as views under their own names
 (crash_reports, person_reports, ...). The tests run them in DuckDB and compare
-with the Spark jobs.
+them with the Spark jobs; they are a second, independent statement of what
+each job returns.
 """
 
-ORACLES: dict[str, str] = {}
+from crashlens.functions.labels import CRASH_FACTOR_GROUPS, PERSON_FACTOR_GROUPS, SAFETY_GROUPS
+
+
+def _case(col: str, mapping: dict[str, str], otherwise: str) -> str:
+    arms = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in sorted(mapping.items()))
+    return f"(CASE {arms} ELSE {otherwise} END)"
+
+
+CURRENT_CRASHES = """(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY collision_id
+ORDER BY received_at DESC) AS _rn FROM crash_reports) WHERE _rn = 1)"""
+CURRENT_PERSONS = """(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY unique_id
+ORDER BY received_at DESC) AS _rn FROM person_reports) WHERE _rn = 1)"""
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _datetime(d: str, t: str) -> str:
+    ds, ts = _strip(d), _strip(t)
+    date = (
+        f"(CASE WHEN regexp_full_match({ds}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN try_strptime({ds}, '%m/%d/%Y') "
+        f"WHEN regexp_full_match({ds}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({ds}, '%Y-%m-%d') END)"
+    )
+    h = f"try_cast(split_part({ts}, ':', 1) AS INTEGER)"
+    m = f"try_cast(split_part({ts}, ':', 2) AS INTEGER)"
+    s = f"coalesce(try_cast(nullif(split_part({ts}, ':', 3), '') AS INTEGER), 0)"
+    ok = f"(regexp_full_match({ts}, '\\d{{1,2}}:\\d{{2}}(:\\d{{2}})?') AND {h} <= 23 AND {m} <= 59 AND {s} <= 59)"
+    return f"(CASE WHEN {ok} THEN {date} + to_seconds(({h} * 3600 + {m} * 60 + {s})::BIGINT) END)"
+
+
+PARSE_CRASH_TIMESTAMP = f"""
+SELECT collision_id, CAST({_datetime('crash_date', 'crash_time')} AS TIMESTAMP) AS crash_datetime
+FROM {CURRENT_CRASHES}
+"""
+
+FILL_STREET_NAMES = f"""
+SELECT collision_id,
+  coalesce(CASE WHEN on_street_name IS NULL AND cross_street_name IS NULL THEN off_street_name ELSE on_street_name END,
+           'Unknown Street') AS on_street_name,
+  coalesce(cross_street_name, 'No Cross Street') AS cross_street_name,
+  coalesce(off_street_name, 'No Off Street') AS off_street_name
+FROM {CURRENT_CRASHES}
+"""
+
+FILL_CASUALTY_TOTALS = f"""
+SELECT collision_id,
+  CAST(coalesce(number_of_persons_injured, coalesce(number_of_pedestrians_injured, 0)
+     + coalesce(number_of_cyclist_injured, 0) + coalesce(number_of_motorist_injured, 0)) AS INTEGER) AS number_of_persons_injured,
+  CAST(coalesce(number_of_persons_killed, coalesce(number_of_pedestrians_killed, 0)
+     + coalesce(number_of_cyclist_killed, 0) + coalesce(number_of_motorist_killed, 0)) AS INTEGER) AS number_of_persons_killed
+FROM {CURRENT_CRASHES}
+"""
+
+STANDARDIZE_CRASH_FACTORS = "SELECT collision_id, " + ", ".join(
+    f"{_case(f'contributing_factor_vehicle_{i}', CRASH_FACTOR_GROUPS, f'contributing_factor_vehicle_{i}')} "
+    f"AS contributing_factor_vehicle_{i}"
+    for i in range(1, 6)
+) + f" FROM {CURRENT_CRASHES}"
+
+GROUP_SAFETY_EQUIPMENT = f"""
+SELECT unique_id, {_case("coalesce(safety_equipment, 'No Equipment')", SAFETY_GROUPS, 'NULL')} AS safety_equipment
+FROM {CURRENT_PERSONS}
+"""
+
+_PF1 = _case("contributing_factor_1", PERSON_FACTOR_GROUPS, "NULL")
+_PF2 = _case("contributing_factor_2", PERSON_FACTOR_GROUPS, "NULL")
+COMBINE_PERSON_FACTORS = f"""
+SELECT unique_id,
+  CASE WHEN f1 IS NULL AND f2 IS NULL THEN 'Unspecified'
+       WHEN f1 IS NULL THEN f2 WHEN f2 IS NULL OR f1 = f2 THEN f1
+       ELSE f1 || '& ' || f2 END AS contributing_factor
+FROM (SELECT unique_id, {_PF1} AS f1, {_PF2} AS f2 FROM {CURRENT_PERSONS})
+"""
+
+DERIVE_PERSON_ROLE = f"""
+SELECT unique_id,
+  CASE WHEN person_type = 'Occupant' AND person_injury = 'Injured' THEN 'Driver'
+       WHEN ped_role IS NOT NULL THEN ped_role
+       WHEN person_type = 'Pedestrian' THEN 'Pedestrian'
+       WHEN lower(person_type) = 'bicyclist' AND lower(person_injury) = 'injured' THEN 'Bicyclist'
+       ELSE 'Other' END AS ped_role,
+  coalesce(ped_role IS NOT NULL AND person_type = 'Occupant' AND person_injury = 'Injured' AND ped_role <> 'Driver', false)
+    AS overwritten
+FROM {CURRENT_PERSONS}
+"""
+
+PERSON_FACTOR_VOCABULARY = f"""
+SELECT DISTINCT CASE WHEN label = 'Illnes' THEN 'Illness' ELSE label END AS label FROM (
+  SELECT {_strip('f')} AS label FROM (
+    SELECT contributing_factor_1 AS f FROM {CURRENT_PERSONS}
+    UNION ALL SELECT contributing_factor_2 FROM {CURRENT_PERSONS}) WHERE f IS NOT NULL)
+WHERE label <> '' AND label <> 'Unspecified'
+"""
+
+BOROUGH_CASUALTY_SUMS = f"""
+SELECT borough, count(*) AS crashes,
+  coalesce(sum(number_of_persons_injured), 0)::BIGINT AS persons_injured,
+  coalesce(sum(number_of_persons_killed), 0)::BIGINT AS persons_killed,
+  coalesce(sum(number_of_pedestrians_injured), 0)::BIGINT AS pedestrians_injured,
+  coalesce(sum(number_of_pedestrians_killed), 0)::BIGINT AS pedestrians_killed,
+  coalesce(sum(number_of_cyclist_injured), 0)::BIGINT AS cyclists_injured,
+  coalesce(sum(number_of_cyclist_killed), 0)::BIGINT AS cyclists_killed,
+  coalesce(sum(number_of_motorist_injured), 0)::BIGINT AS motorists_injured,
+  coalesce(sum(number_of_motorist_killed), 0)::BIGINT AS motorists_killed
+FROM {CURRENT_CRASHES} WHERE borough IS NOT NULL GROUP BY borough
+"""
+
+SEVERITY_FUNNEL = f"""
+WITH c AS (SELECT count(*) AS a, count(*) FILTER (WHERE number_of_persons_injured > 0) AS i,
+  count(*) FILTER (WHERE number_of_persons_killed > 0) AS k FROM {CURRENT_CRASHES})
+SELECT 'all' AS stage, a AS crashes, 100.0 * a / a AS pct FROM c
+UNION ALL SELECT 'injured', i, 100.0 * i / a FROM c
+UNION ALL SELECT 'killed', k, 100.0 * k / a FROM c
+"""
+
+VEHICLES_PER_CRASH = f"""
+WITH c AS (SELECT (vehicle_type_code_1 IS NOT NULL)::INT + (vehicle_type_code_2 IS NOT NULL)::INT
+  + (vehicle_type_code_3 IS NOT NULL)::INT + (vehicle_type_code_4 IS NOT NULL)::INT
+  + (vehicle_type_code_5 IS NOT NULL)::INT AS v FROM {CURRENT_CRASHES}),
+g AS (SELECT range::INT AS vehicles FROM range(6))
+SELECT g.vehicles, count(c.v) AS crashes, 100.0 * count(c.v) / (SELECT count(*) FROM c) AS pct
+FROM g LEFT JOIN c ON c.v = g.vehicles GROUP BY g.vehicles
+"""
+
+STREET_NULL_PATTERNS = f"""
+WITH c AS (SELECT on_street_name IS NOT NULL AS o, cross_street_name IS NOT NULL AS x,
+  off_street_name IS NOT NULL AS f FROM {CURRENT_CRASHES}),
+g AS (SELECT a.o, b.x, d.f FROM (VALUES (false), (true)) a(o), (VALUES (false), (true)) b(x), (VALUES (false), (true)) d(f))
+SELECT g.o AS on_present, g.x AS cross_present, g.f AS off_present, count(c.o) AS crashes,
+  round(100.0 * count(c.o) / (SELECT count(*) FROM c), 2) AS pct
+FROM g LEFT JOIN c ON c.o = g.o AND c.x = g.x AND c.f = g.f GROUP BY g.o, g.x, g.f
+"""
+
+DUPLICATE_LOCATIONS = f"""
+WITH g AS (SELECT latitude, longitude, count(*) AS n FROM {CURRENT_CRASHES}
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  GROUP BY latitude, longitude HAVING count(*) >= 2)
+SELECT coalesce(sum(n), 0)::BIGINT AS shared_rows, count(*) AS shared_pairs, coalesce(max(n), 0)::BIGINT AS largest_group FROM g
+"""
+
+COORDINATE_ANOMALIES = f"""
+SELECT collision_id, latitude, longitude,
+  NOT (latitude BETWEEN 40.4774 AND 40.9176 AND longitude BETWEEN -74.2591 AND -73.7004) AS outside_box,
+  (abs(latitude) > 90 OR abs(longitude) > 180 OR latitude = 0 OR longitude = 0) AS impossible
+FROM {CURRENT_CRASHES}
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  AND (NOT (latitude BETWEEN 40.4774 AND 40.9176 AND longitude BETWEEN -74.2591 AND -73.7004)
+       OR abs(latitude) > 90 OR abs(longitude) > 180 OR latitude = 0 OR longitude = 0)
+"""
+
+FACTOR_SPECIFIED_SHARE = " UNION ALL ".join(
+    f"""SELECT 'contributing_factor_vehicle_{i}' AS column_name, count(*) AS total,
+  count(*) FILTER (WHERE contributing_factor_vehicle_{i} = 'Unspecified') AS unspecified,
+  count(*) - count(*) FILTER (WHERE contributing_factor_vehicle_{i} = 'Unspecified') AS specified,
+  count(*) FILTER (WHERE contributing_factor_vehicle_{i} IS NULL) AS nulls,
+  100.0 * count(*) FILTER (WHERE contributing_factor_vehicle_{i} = 'Unspecified') / count(*) AS unspecified_pct,
+  100.0 * (count(*) - count(*) FILTER (WHERE contributing_factor_vehicle_{i} = 'Unspecified')) / count(*) AS specified_pct
+FROM {CURRENT_CRASHES}"""
+    for i in range(1, 6)
+)
+
+TOP_CRASH_VALUES = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{c}' AS column_name,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, {c}) AS INTEGER) AS rank, {c} AS value, count(*) AS crashes
+FROM {CURRENT_CRASHES} WHERE {c} IS NOT NULL GROUP BY {c}) WHERE rank <= {k}"""
+    for c, k in [("contributing_factor_vehicle_1", 30), ("vehicle_type_code_1", 8), ("on_street_name", 15), ("zip_code", 20)]
+)
+
+CRASH_PERSON_KEY_OVERLAP = f"""
+WITH c AS (SELECT DISTINCT collision_id FROM {CURRENT_CRASHES} WHERE collision_id IS NOT NULL),
+p AS (SELECT DISTINCT collision_id FROM {CURRENT_PERSONS} WHERE collision_id IS NOT NULL)
+SELECT (SELECT count(*) FROM {CURRENT_CRASHES} WHERE collision_id IS NULL) AS crash_null_keys,
+  (SELECT count(*) FROM {CURRENT_PERSONS} WHERE collision_id IS NULL) AS person_null_keys,
+  (SELECT count(*) FROM c) AS crash_keys, (SELECT count(*) FROM p) AS person_keys,
+  (SELECT count(*) FROM c JOIN p USING (collision_id)) AS common,
+  (SELECT count(*) FROM c ANTI JOIN p USING (collision_id)) AS crash_only,
+  (SELECT count(*) FROM p ANTI JOIN c USING (collision_id)) AS person_only,
+  round(100.0 * (SELECT count(*) FROM c JOIN p USING (collision_id)) / nullif((SELECT count(*) FROM c), 0), 2) AS match_rate_pct
+"""
+
+RECONCILE_CASUALTY_COUNTS = f"""
+SELECT c.collision_id,
+  count(*) FILTER (WHERE p.person_injury = 'Injured') AS injured_rows,
+  count(*) FILTER (WHERE p.person_injury = 'Killed') AS killed_rows,
+  count(p.person_injury) AS known_rows,
+  any_value(c.number_of_persons_injured) AS reported_injured,
+  any_value(c.number_of_persons_killed) AS reported_killed,
+  coalesce(count(*) FILTER (WHERE p.person_injury = 'Injured') = any_value(c.number_of_persons_injured), false) AS injured_match,
+  coalesce(count(*) FILTER (WHERE p.person_injury = 'Killed') = any_value(c.number_of_persons_killed), false) AS killed_match,
+  coalesce(count(*) FILTER (WHERE p.person_injury = 'Injured') = any_value(c.number_of_persons_injured), false)
+    AND coalesce(count(*) FILTER (WHERE p.person_injury = 'Killed') = any_value(c.number_of_persons_killed), false) AS both_match,
+  count(*) FILTER (WHERE p.person_injury = 'Injured') - any_value(c.number_of_persons_injured) AS injured_diff,
+  count(*) FILTER (WHERE p.person_injury = 'Killed') - any_value(c.number_of_persons_killed) AS killed_diff
+FROM {CURRENT_CRASHES} c JOIN {CURRENT_PERSONS} p ON c.collision_id = p.collision_id
+GROUP BY c.collision_id
+"""
+
+PERSON_TYPE_INJURY_SUBSETS = f"""
+WITH c AS (SELECT person_type, person_injury, count(*) AS persons FROM {CURRENT_PERSONS}
+  WHERE person_type IS NOT NULL AND person_injury IN ('Injured', 'Killed', 'Unspecified') GROUP BY 1, 2),
+s(subset, person_injury) AS (VALUES ('Injured', 'Injured'), ('Killed', 'Killed'), ('Unspecified', 'Unspecified'),
+  ('Injured+Killed', 'Injured'), ('Injured+Killed', 'Killed'), ('Injured+Unspecified', 'Injured'),
+  ('Injured+Unspecified', 'Unspecified'), ('Killed+Unspecified', 'Killed'), ('Killed+Unspecified', 'Unspecified'),
+  ('Injured+Killed+Unspecified', 'Injured'), ('Injured+Killed+Unspecified', 'Killed'),
+  ('Injured+Killed+Unspecified', 'Unspecified'))
+SELECT s.subset, c.person_type, c.person_injury, c.persons FROM c JOIN s USING (person_injury)
+"""
+
+SMALLEST_AGE_VALUES = f"""
+SELECT person_age, count(*) AS persons FROM {CURRENT_PERSONS}
+WHERE person_age IS NOT NULL AND NOT isnan(person_age) GROUP BY person_age ORDER BY person_age LIMIT 10
+"""
+
+YEARLY_CRASH_COUNTS = f"""
+SELECT CAST(year(ts) AS INTEGER) AS year, count(*) AS crashes FROM
+  (SELECT {_datetime('crash_date', 'crash_time')} AS ts FROM {CURRENT_CRASHES}) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DAILY_CRASH_COUNTS = f"""
+SELECT CAST(ts AS DATE) AS crash_date, count(*) AS crashes FROM
+  (SELECT {_datetime('crash_date', 'crash_time')} AS ts FROM {CURRENT_CRASHES}) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_SEVERITY = f"""
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS crashes, coalesce(sum(i), 0)::BIGINT AS injured,
+  coalesce(sum(k), 0)::BIGINT AS killed FROM
+  (SELECT {_datetime('crash_date', 'crash_time')} AS ts, number_of_persons_injured AS i, number_of_persons_killed AS k
+   FROM {CURRENT_CRASHES}) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+BOROUGH_FACTOR_CROSSTAB = f"""
+WITH c AS {CURRENT_CRASHES},
+top AS (SELECT contributing_factor_vehicle_1 AS factor FROM c WHERE contributing_factor_vehicle_1 IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 5),
+b AS (SELECT DISTINCT borough FROM c WHERE borough IS NOT NULL)
+SELECT b.borough, top.factor, count(c.collision_id) AS crashes
+FROM b CROSS JOIN top LEFT JOIN c ON c.borough = b.borough AND c.contributing_factor_vehicle_1 = top.factor
+GROUP BY 1, 2
+"""
+
+TABLE_OVERVIEW = """
+SELECT 'crash_reports' AS table_name, count(*) AS row_count, 30 AS column_count, 11 AS numeric_columns,
+  18 AS text_columns, 1 AS datetime_columns FROM crash_reports
+UNION ALL SELECT 'person_reports', count(*), 22, 3, 18, 1 FROM person_reports
+"""
+
+JOIN_AUDIT = f"""
+WITH c AS {CURRENT_CRASHES}, p AS {CURRENT_PERSONS},
+j AS (SELECT c.collision_id FROM c JOIN p ON c.collision_id = p.collision_id)
+SELECT (SELECT count(*) FROM c) AS crash_rows, (SELECT count(*) FROM p) AS person_rows, (SELECT count(*) FROM j) AS joined_rows,
+  (SELECT count(*) FROM j)::DOUBLE / (SELECT count(*) FROM c) AS expansion,
+  (SELECT count(DISTINCT collision_id) FROM j) AS matched_crashes,
+  100.0 * (SELECT count(DISTINCT collision_id) FROM j) / (SELECT count(*) FROM c) AS matched_crash_pct,
+  100.0 * (SELECT count(*) FROM j) / (SELECT count(*) FROM p) AS matched_person_pct
+"""
+
+ORACLES: dict[str, str] = {
+    "parse_crash_timestamp": PARSE_CRASH_TIMESTAMP,
+    "fill_street_names": FILL_STREET_NAMES,
+    "fill_casualty_totals": FILL_CASUALTY_TOTALS,
+    "standardize_crash_factors": STANDARDIZE_CRASH_FACTORS,
+    "group_safety_equipment": GROUP_SAFETY_EQUIPMENT,
+    "combine_person_factors": COMBINE_PERSON_FACTORS,
+    "derive_person_role": DERIVE_PERSON_ROLE,
+    "person_factor_vocabulary": PERSON_FACTOR_VOCABULARY,
+    "borough_casualty_sums": BOROUGH_CASUALTY_SUMS,
+    "severity_funnel": SEVERITY_FUNNEL,
+    "vehicles_per_crash": VEHICLES_PER_CRASH,
+    "street_null_patterns": STREET_NULL_PATTERNS,
+    "duplicate_locations": DUPLICATE_LOCATIONS,
+    "coordinate_anomalies": COORDINATE_ANOMALIES,
+    "factor_specified_share": FACTOR_SPECIFIED_SHARE,
+    "top_crash_values": TOP_CRASH_VALUES,
+    "crash_person_key_overlap": CRASH_PERSON_KEY_OVERLAP,
+    "reconcile_casualty_counts": RECONCILE_CASUALTY_COUNTS,
+    "person_type_injury_subsets": PERSON_TYPE_INJURY_SUBSETS,
+    "smallest_age_values": SMALLEST_AGE_VALUES,
+    "yearly_crash_counts": YEARLY_CRASH_COUNTS,
+    "daily_crash_counts": DAILY_CRASH_COUNTS,
+    "hourly_severity": HOURLY_SEVERITY,
+    "borough_factor_crosstab": BOROUGH_FACTOR_CROSSTAB,
+    "table_overview": TABLE_OVERVIEW,
+    "join_audit": JOIN_AUDIT,
+}
