@@ -29,7 +29,7 @@ def test_location_fill_takes_lowest_id_known_value(spark):
 
 
 def test_zip_text_cleanup_and_defaults(spark):
-    rows = [_crash(1, zip_code=" 11201.0 "), _crash(2, zip_code="  "), _crash(3, 40.6, -73.7, zip_code=None)]
+    rows = [_crash(1, zip_code=" 11201.0 "), _crash(2, zip_code="  "), _crash(3, 40.6, -73.8, zip_code=None)]
     d = feed_dir(spark, crashes=rows)
     got = {r.collision_id: (r.borough, r.zip_code) for r in crash_cleaning.clean_crash_table(spark, d).collect()}
     assert got == {1: ("Unknown", "11201"), 2: ("Unknown", "11201"), 3: ("Unknown", "-1")}
