@@ -120,3 +120,14 @@ def test_quarantine_and_current_cover_every_crash(spark, sf001):
         F.col("collision_id").isin([r[0] for r in ingest.validated_crashes(current_crashes(spark, sf001)).filter("reason is not null").select("collision_id").collect()])
     ).count()
     assert good + bad == total
+
+
+def test_anchored_report_selection_equals_full_condition_join(spark, sf001):
+    from crashlens.operators import report
+    from crashlens.sources.feeds import read_report_requests
+
+    s = integration.serving_table(spark, sf001)
+    req = read_report_requests(spark, sf001)
+    fast, _ = report.select_rows(s, req, anchored=True)
+    full, _ = report.select_rows(s, req, anchored=False)
+    assert rows_of(fast.select("request_id", "unique_id")) == rows_of(full.select("request_id", "unique_id"))
