@@ -291,3 +291,280 @@ ORACLES: dict[str, str] = {
     "table_overview": TABLE_OVERVIEW,
     "join_audit": JOIN_AUDIT,
 }
+
+
+# ---- geo-valid crashes and location work ----
+
+_LOCATION_FIELDS = ["borough", "zip_code", "latitude", "longitude", "location", "on_street_name", "cross_street_name", "off_street_name"]
+
+
+def _present(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}))" if c in ("latitude", "longitude") else f"({c} IS NOT NULL)"
+
+
+_IN_BOX = (
+    "(latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude) "
+    "AND latitude BETWEEN 40.4774 AND 40.9176 AND longitude BETWEEN -74.2591 AND -73.7004)"
+)
+_ZIP = f"nullif(regexp_replace({_strip('zip_code')}, '^(\\d{{5}})\\.0$', '\\1'), '')"
+GEO_VALID = f"""(SELECT * REPLACE ({_ZIP} AS zip_code),
+  round_even(latitude * 1e5, 0) AS lk, round_even(longitude * 1e5, 0) AS ok
+FROM {CURRENT_CRASHES}
+WHERE ({' OR '.join(_present(c) for c in _LOCATION_FIELDS)}) AND NOT coalesce(latitude = 0 AND longitude = 0, false) AND {_IN_BOX})"""
+
+_LOCATED = f"""(SELECT g.*, d.db, d.dz FROM {GEO_VALID} g JOIN (
+  SELECT lk, ok, arg_min(borough, collision_id) FILTER (WHERE borough IS NOT NULL) AS db,
+    arg_min(zip_code, collision_id) FILTER (WHERE zip_code IS NOT NULL) AS dz FROM {GEO_VALID} GROUP BY lk, ok) d
+  USING (lk, ok))"""
+
+IMPUTE_LOCATION_LABELS = f"""
+SELECT collision_id, coalesce(borough, db) AS borough, coalesce(zip_code, dz) AS zip_code,
+  borough IS NULL AND db IS NOT NULL AS borough_filled, zip_code IS NULL AND dz IS NOT NULL AS zip_filled
+FROM {_LOCATED}
+"""
+
+DEATHS_PER_100_CRASHES_BY_BOROUGH = f"""
+SELECT borough, crashes, killed, 100.0 * killed / crashes AS deaths_per_100,
+  CAST(row_number() OVER (ORDER BY 100.0 * killed / crashes DESC, borough) AS INTEGER) AS rank
+FROM (SELECT coalesce(borough, db, 'Unknown') AS borough, count(collision_id) AS crashes,
+  coalesce(sum(number_of_persons_killed), 0)::BIGINT AS killed FROM {_LOCATED} GROUP BY 1)
+"""
+
+LOCATION_GROUPS = f"""
+SELECT lk / 1e5 AS lat5, ok / 1e5 AS lon5, count(*) AS crashes,
+  coalesce(list_sort(list(DISTINCT borough) FILTER (WHERE borough IS NOT NULL)), []::VARCHAR[]) AS boroughs,
+  coalesce(list_sort(list(DISTINCT zip_code) FILTER (WHERE zip_code IS NOT NULL)), []::VARCHAR[]) AS zips,
+  arg_min(latitude, collision_id) AS first_latitude, arg_min(longitude, collision_id) AS first_longitude
+FROM {GEO_VALID} GROUP BY lk, ok
+"""
+
+LOCATION_LABEL_CONFLICTS = f"""
+WITH g AS ({LOCATION_GROUPS}),
+l AS (SELECT 'borough' AS column_name, lat5, lon5, crashes, boroughs AS "values" FROM g
+      UNION ALL SELECT 'zip_code', lat5, lon5, crashes, zips FROM g)
+SELECT column_name, lat5, lon5, crashes, "values",
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY crashes DESC, lat5, lon5) AS INTEGER) AS rank
+FROM l WHERE len("values") > 1
+"""
+
+LOCATION_HOTSPOTS = f"""
+SELECT CAST(row_number() OVER (ORDER BY crashes DESC, latitude, longitude) AS INTEGER) AS rank,
+  latitude, longitude, crashes, f.on_street_name, f.cross_street_name, f.borough FROM (
+  SELECT latitude, longitude, count(*) AS crashes,
+    arg_min(struct_pack(on_street_name, cross_street_name, borough), collision_id) AS f
+  FROM {CURRENT_CRASHES} WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  GROUP BY latitude, longitude ORDER BY crashes DESC, latitude, longitude LIMIT 5)
+"""
+
+
+def _any(cols):
+    return "(" + " OR ".join(_present(c) for c in cols) + ")"
+
+
+_GROUPS = {
+    "all_location": _LOCATION_FIELDS,
+    "non_coordinate": ["borough", "zip_code", "on_street_name", "cross_street_name", "off_street_name"],
+    "streets": ["on_street_name", "cross_street_name", "off_street_name"],
+}
+LOCATION_COMPLETENESS = " UNION ALL ".join(
+    f"""SELECT '{g}' AS field_group, count(*) FILTER (WHERE {_any(cols)}) AS with_any,
+  count(*) FILTER (WHERE NOT {_any(cols)}) AS with_none,
+  round(100.0 * count(*) FILTER (WHERE {_any(cols)}) / count(*), 2) AS with_any_pct,
+  round(100.0 * count(*) FILTER (WHERE NOT {_any(cols)}) / count(*), 2) AS with_none_pct FROM {CURRENT_CRASHES}"""
+    for g, cols in _GROUPS.items()
+)
+
+_NUM = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_PARTS = "string_split(regexp_replace(location, '[\\s()]', '', 'g'), ',')"
+_OK = (
+    f"(len({_PARTS}) = 2 AND regexp_matches({_PARTS}[1], {_NUM}) AND regexp_matches({_PARTS}[2], {_NUM}) "
+    f"AND isfinite(TRY_CAST({_PARTS}[1] AS DOUBLE)) AND isfinite(TRY_CAST({_PARTS}[2] AS DOUBLE)))"
+)
+_TEXT_POINT = f"""(SELECT *, CASE WHEN {_OK} THEN TRY_CAST({_PARTS}[1] AS DOUBLE) END AS text_latitude,
+  CASE WHEN {_OK} THEN TRY_CAST({_PARTS}[2] AS DOUBLE) END AS text_longitude FROM {CURRENT_CRASHES})"""
+
+PARSE_LOCATION_TEXT = f"SELECT collision_id, text_latitude, text_longitude FROM {_TEXT_POINT}"
+
+_ALL3 = f"({_present('latitude')} AND {_present('longitude')} AND location IS NOT NULL)"
+_NONE3 = f"(NOT {_present('latitude')} AND NOT {_present('longitude')} AND location IS NULL)"
+COORDINATE_CONSISTENCY = f"""
+SELECT count(*) FILTER (WHERE {_ALL3}) AS all_three, count(*) FILTER (WHERE {_ALL3} OR {_NONE3}) AS all_or_none,
+  count(*) FILTER (WHERE latitude = 0) AS zero_latitude, count(*) FILTER (WHERE text_latitude IS NOT NULL) AS parsable,
+  count(*) FILTER (WHERE {_ALL3} AND text_latitude = latitude) AS lat_match,
+  count(*) FILTER (WHERE {_ALL3} AND text_longitude = longitude) AS lon_match,
+  count(*) FILTER (WHERE {_ALL3} AND text_latitude = latitude AND text_longitude = longitude) AS both_match
+FROM {_TEXT_POINT}
+"""
+
+COORDINATE_TEXT_MISMATCHES = f"""
+SELECT collision_id, latitude, longitude, location, text_latitude, text_longitude FROM {_TEXT_POINT}
+WHERE {_ALL3} AND NOT coalesce(text_latitude = latitude AND text_longitude = longitude, false)
+"""
+
+_RULE = f"""CASE WHEN NOT {_any(_LOCATION_FIELDS)} THEN 1
+  WHEN NOT {_any(['latitude', 'longitude', 'location'])} THEN 2
+  WHEN coalesce(latitude = 0 AND longitude = 0, false) THEN 3 WHEN NOT {_IN_BOX} THEN 4 END"""
+CRASH_RETENTION_AUDIT = f"""
+WITH c AS (SELECT {_RULE} AS r FROM {CURRENT_CRASHES}),
+n(rule_order, rule) AS (VALUES (1, 'no_location'), (2, 'no_coordinates'), (3, 'zero_point'), (4, 'outside_box')),
+k AS (SELECT n.rule_order, n.rule, count(c.r) AS removed FROM n LEFT JOIN c ON c.r = n.rule_order GROUP BY 1, 2)
+SELECT rule_order, rule, removed, (SELECT count(*) FROM c) - sum(removed) OVER (ORDER BY rule_order) AS remaining,
+  round(100.0 * ((SELECT count(*) FROM c) - sum(removed) OVER (ORDER BY rule_order)) / (SELECT count(*) FROM c), 2) AS retained_pct
+FROM k
+"""
+
+# ---- time series ----
+
+def _timed(src: str) -> str:
+    return f"(SELECT * FROM (SELECT *, {_datetime('crash_date', 'crash_time')} AS ts FROM {src}) WHERE ts IS NOT NULL)"
+
+
+MONTHLY_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, CAST(last_day(m) AS DATE) AS month_end, count(t.ts) AS records
+FROM (SELECT unnest(generate_series(date_trunc('month', min(ts)), date_trunc('month', max(ts)), INTERVAL 1 MONTH)) AS m
+      FROM {_timed(src)}) g
+LEFT JOIN {_timed(src)} t ON date_trunc('month', t.ts) = g.m GROUP BY 1, 2"""
+    for entity, src in (("crash", CURRENT_CRASHES), ("person", CURRENT_PERSONS))
+)
+
+MONTHLY_BOROUGH_COUNTS = f"""
+WITH c AS (SELECT CAST(date_trunc('month', ts) AS DATE) AS month_start, borough FROM {_timed(CURRENT_CRASHES)} WHERE borough IS NOT NULL)
+SELECT m.month_start, b.borough, count(c.borough) AS crashes
+FROM (SELECT DISTINCT month_start FROM c) m CROSS JOIN (SELECT DISTINCT borough FROM c) b
+LEFT JOIN c ON c.month_start = m.month_start AND c.borough = b.borough GROUP BY 1, 2
+"""
+
+WEEKDAY_HOUR_MATRIX = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, g.weekday, CAST(g.o AS INTEGER) AS weekday_order, CAST(g.h AS INTEGER) AS hour,
+  {'count(t.ts)' if entity == 'crash' else 'nullif(count(t.ts), 0)'} AS records
+FROM (SELECT * FROM (VALUES ('Monday', 1), ('Tuesday', 2), ('Wednesday', 3), ('Thursday', 4), ('Friday', 5),
+  ('Saturday', 6), ('Sunday', 7)) w(weekday, o), range(24) r(h)) g
+LEFT JOIN {_timed(src)} t ON isodow(t.ts) = g.o AND hour(t.ts) = g.h GROUP BY 1, 2, 3, 4"""
+    for entity, src in (("crash", CURRENT_CRASHES), ("person", CURRENT_PERSONS))
+)
+
+BOROUGH_VEHICLE_HIERARCHY = f"""
+WITH c AS (SELECT borough, vehicle_type_code_1 AS vehicle_type FROM {CURRENT_CRASHES}
+  WHERE borough IS NOT NULL AND vehicle_type_code_1 IS NOT NULL)
+SELECT 'pair' AS level, borough, vehicle_type, count(*) AS crashes FROM c GROUP BY 2, 3
+UNION ALL SELECT 'borough', borough, NULL, count(*) FROM c GROUP BY 2
+"""
+
+# ---- persons ----
+
+PERSON_LABEL_CROSSTABS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS crosstab, r.v AS row_value, k.v AS col_value, count(p.{row}) AS persons
+FROM (SELECT DISTINCT {row} AS v FROM {CURRENT_PERSONS} WHERE {row} IS NOT NULL AND {col} IS NOT NULL) r
+CROSS JOIN (SELECT DISTINCT {col} AS v FROM {CURRENT_PERSONS} WHERE {row} IS NOT NULL AND {col} IS NOT NULL) k
+LEFT JOIN {CURRENT_PERSONS} p ON p.{row} = r.v AND p.{col} = k.v GROUP BY 1, 2, 3"""
+    for name, row, col in (
+        ("position_by_sex", "position_in_vehicle", "person_sex"),
+        ("emotional_by_injury", "emotional_status", "person_injury"),
+        ("action_by_injury", "ped_action", "person_injury"),
+    )
+)
+
+AGE_RANGE_OUTLIERS = f"""
+WITH p AS {CURRENT_PERSONS}, a AS (SELECT CASE WHEN person_age < 1 THEN 'low' WHEN person_age > 91 THEN 'high' END AS side,
+  person_age FROM p WHERE person_age IS NOT NULL AND NOT isnan(person_age))
+SELECT s.side, count(a.person_age) AS offenders, round(100.0 * count(a.person_age) / (SELECT count(*) FROM p), 2) AS pct,
+  coalesce((SELECT list_sort(list(v))[1:10] FROM (SELECT DISTINCT person_age AS v FROM a WHERE a.side = s.side)), []::DOUBLE[])
+    AS smallest_values
+FROM (VALUES ('low'), ('high')) s(side) LEFT JOIN a ON a.side = s.side GROUP BY s.side
+"""
+
+PERSONS_PER_CRASH = f"""
+WITH s AS (SELECT collision_id, count(*) AS size FROM {CURRENT_PERSONS} WHERE collision_id IS NOT NULL GROUP BY 1),
+f AS (SELECT size, count(*) AS crashes FROM s GROUP BY 1)
+SELECT size, crashes, 100.0 * crashes / (SELECT count(*) FROM s) AS pct, (SELECT avg(size) FROM s) AS mean_size,
+  (SELECT quantile_cont(size::DOUBLE, 0.5) FROM s) AS median_size, (SELECT max(size) FROM s) AS max_size
+FROM f ORDER BY size LIMIT 10
+"""
+
+_RECON = f"({RECONCILE_CASUALTY_COUNTS})"
+RECONCILIATION_SUMMARY = " UNION ALL ".join(
+    f"""SELECT '{m}' AS measure, count(*) AS crashes, count(*) FILTER (WHERE {m}_match) AS matches,
+  count(*) - count(*) FILTER (WHERE {m}_match) AS anomalies, 100.0 * count(*) FILTER (WHERE {m}_match) / count(*) AS match_pct
+FROM {_RECON}"""
+    for m in ("injured", "killed", "both")
+)
+
+RECONCILIATION_DIFFS = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{m}' AS measure, {m}_diff AS diff, count(*) AS crashes,
+  100.0 * count(*) / sum(count(*)) OVER () AS pct FROM {_RECON} WHERE {m}_diff IS NOT NULL GROUP BY 2 ORDER BY 2 LIMIT 10)"""
+    for m in ("injured", "killed")
+)
+
+_COUNTERS = [
+    "number_of_persons_injured", "number_of_persons_killed", "number_of_pedestrians_injured", "number_of_pedestrians_killed",
+    "number_of_cyclist_injured", "number_of_cyclist_killed", "number_of_motorist_injured", "number_of_motorist_killed",
+]
+COUNTER_OUTLIER_SUMMARY = " UNION ALL ".join(
+    f"""SELECT '{c}' AS counter, count(v) AS n, avg(v) AS mean, quantile_cont(v, 0.5) AS median,
+  CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std,
+  CASE WHEN count(v) < 3 THEN NULL WHEN var_pop(v) = 0 THEN 0.0 ELSE skewness(v) END AS skewness,
+  quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,
+  count(*) FILTER (WHERE v < q1f OR v > q3f) AS outliers, 100.0 * count(*) FILTER (WHERE v < q1f OR v > q3f) / count(v) AS outlier_pct
+FROM (SELECT {c}::DOUBLE AS v, quantile_cont({c}::DOUBLE, 0.25) OVER () - 1.5 * (quantile_cont({c}::DOUBLE, 0.75) OVER ()
+  - quantile_cont({c}::DOUBLE, 0.25) OVER ()) AS q1f, quantile_cont({c}::DOUBLE, 0.75) OVER () + 1.5 *
+  (quantile_cont({c}::DOUBLE, 0.75) OVER () - quantile_cont({c}::DOUBLE, 0.25) OVER ()) AS q3f
+  FROM {CURRENT_CRASHES} WHERE {c} IS NOT NULL)"""
+    for c in _COUNTERS
+)
+
+INJURY_BOX_STATS = f"""
+WITH c AS (SELECT borough, number_of_persons_injured::DOUBLE AS v FROM {CURRENT_CRASHES}
+  WHERE borough IS NOT NULL AND number_of_persons_injured IS NOT NULL),
+q AS (SELECT borough, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+  quantile_cont(v, 0.75) AS q3 FROM c GROUP BY 1)
+SELECT q.borough, any_value(n) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+  min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low, max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM c JOIN q USING (borough) GROUP BY q.borough
+"""
+
+PREVIEW_ROWS = f"""
+SELECT * FROM (SELECT 'crashes' AS table_name, collision_id AS record_key, borough, NULL::VARCHAR AS person_type
+  FROM {CURRENT_CRASHES} ORDER BY collision_id LIMIT 5)
+UNION ALL SELECT * FROM (SELECT 'persons', unique_id, NULL::VARCHAR, person_type FROM {CURRENT_PERSONS} ORDER BY unique_id LIMIT 5)
+"""
+
+AGE_HISTOGRAM_BY_SEX = f"""
+WITH a AS (SELECT person_age, person_sex FROM {CURRENT_PERSONS} WHERE person_age IS NOT NULL AND NOT isnan(person_age)
+  AND person_age > 0 AND person_age <= 91),
+b AS (SELECT 'all' AS grp, least(floor((person_age - 1) * 50 / 90), 49)::INTEGER AS bin FROM a WHERE person_age >= 1
+  UNION ALL SELECT person_sex, least(floor((person_age - 1) * 50 / 90), 49)::INTEGER FROM a
+  WHERE person_age >= 1 AND person_sex IN ('M', 'F', 'U')),
+g AS (SELECT grp, range::INTEGER AS bin FROM (VALUES ('all'), ('M'), ('F'), ('U')) v(grp), range(50))
+SELECT g.grp AS "group", g.bin, 1.0::DOUBLE + g.bin * 1.8::DOUBLE AS bin_start,
+  1.0::DOUBLE + (g.bin + 1) * 1.8::DOUBLE AS bin_end, count(b.bin) AS persons
+FROM g LEFT JOIN b ON b.grp = g.grp AND b.bin = g.bin GROUP BY 1, 2
+"""
+
+ORACLES.update(
+    {
+        "impute_location_labels": IMPUTE_LOCATION_LABELS,
+        "deaths_per_100_crashes_by_borough": DEATHS_PER_100_CRASHES_BY_BOROUGH,
+        "location_groups": LOCATION_GROUPS,
+        "location_label_conflicts": LOCATION_LABEL_CONFLICTS,
+        "location_hotspots": LOCATION_HOTSPOTS,
+        "location_completeness": LOCATION_COMPLETENESS,
+        "parse_location_text": PARSE_LOCATION_TEXT,
+        "coordinate_consistency": COORDINATE_CONSISTENCY,
+        "coordinate_text_mismatches": COORDINATE_TEXT_MISMATCHES,
+        "crash_retention_audit": CRASH_RETENTION_AUDIT,
+        "monthly_counts": MONTHLY_COUNTS,
+        "monthly_borough_counts": MONTHLY_BOROUGH_COUNTS,
+        "weekday_hour_matrix": WEEKDAY_HOUR_MATRIX,
+        "borough_vehicle_hierarchy": BOROUGH_VEHICLE_HIERARCHY,
+        "person_label_crosstabs": PERSON_LABEL_CROSSTABS,
+        "age_range_outliers": AGE_RANGE_OUTLIERS,
+        "persons_per_crash": PERSONS_PER_CRASH,
+        "reconciliation_summary": RECONCILIATION_SUMMARY,
+        "reconciliation_diffs": RECONCILIATION_DIFFS,
+        "counter_outlier_summary": COUNTER_OUTLIER_SUMMARY,
+        "injury_box_stats": INJURY_BOX_STATS,
+        "preview_rows": PREVIEW_ROWS,
+        "age_histogram_by_sex": AGE_HISTOGRAM_BY_SEX,
+    }
+)
