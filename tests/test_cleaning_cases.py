@@ -126,3 +126,20 @@ def test_key_overlap_example(spark):
     r = integration.crash_person_key_overlap(spark, d).collect()[0]
     assert (r.common, r.crash_only, r.person_only, r.match_rate_pct) == (2, 1, 1, 66.67)
     assert (r.crash_null_keys, r.person_null_keys) == (0, 1)
+
+
+def test_csv_feed_reads_export_headers_and_missing_tokens(spark, tmp_path):
+    from crashlens import schemas
+    from crashlens.sources.csv_feed import read_feed_csv
+
+    # Made-up export rows with the feed's upper-case headers.
+    path = tmp_path / "crashes.csv"
+    path.write_text(
+        "CRASH DATE,COLLISION_ID,LATITUDE,BOROUGH,NUMBER OF PERSONS INJURED,ZIP CODE\n"
+        '1/2/2024,7,40.7,QUEENS,2,"01234"\n'
+        "1/3/2024,8,NaN,N/A,x,\n"
+    )
+    rows = {r.collision_id: r for r in read_feed_csv(spark, str(path), schemas.CRASH_REPORTS).collect()}
+    assert rows[7].latitude == 40.7 and rows[7].borough == "QUEENS" and rows[7].number_of_persons_injured == 2
+    assert rows[7].zip_code == "01234" and rows[7].crash_date == "1/2/2024" and rows[7].location is None
+    assert rows[8].latitude is None and rows[8].borough is None and rows[8].number_of_persons_injured is None
