@@ -53,11 +53,24 @@ def latest_versions(df: DataFrame, key: str, order: str = "received_at") -> Data
     return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
 
 
+def _published_current(spark: SparkSession, data_dir: str, table: str, key: str, read, schema) -> DataFrame:
+    from crashlens.sources.published import published_table
+
+    stored = published_table(
+        spark, f"current_{table}", [table_path(data_dir, table)], lambda: latest_versions(read(spark, data_dir), key)
+    )
+    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def current_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every crash, all feed columns as received."""
-    return latest_versions(read_crash_reports(spark, data_dir), "collision_id")
+    """Current version of every crash, all feed columns as received.
+
+    Published once per feed version in the shared folder, so the many jobs
+    that start from current crashes share one deduplication.
+    """
+    return _published_current(spark, data_dir, "crash_reports", "collision_id", read_crash_reports, schemas.CRASH_REPORTS)
 
 
 def current_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every person record, all feed columns as received."""
-    return latest_versions(read_person_reports(spark, data_dir), "unique_id")
+    """Current version of every person record, all feed columns as received (published like crashes)."""
+    return _published_current(spark, data_dir, "person_reports", "unique_id", read_person_reports, schemas.PERSON_REPORTS)

@@ -31,11 +31,11 @@ def test_filter_on_published_table_is_pushed_to_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(crash_datetime)]" in plan
 
 
-def test_feed_filters_wait_for_the_current_version(spark, sf0001):
-    # A filter on a non-key column must not run before the newest version is
-    # chosen, or an older version could survive in its place.
+def test_filters_reach_the_current_version_scan(spark, sf0001):
+    # Current versions are published before any job filters, so a filter on a
+    # non-key column can be pushed into the scan without reviving old versions.
     plan = _plan(descriptive.borough_casualty_sums(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(borough)" not in plan
+    assert "PushedFilters: [IsNotNull(borough)" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
