@@ -6,6 +6,7 @@ them with the Spark jobs; they are a second, independent statement of what
 each job returns.
 """
 
+from crashlens import schemas as _schemas
 from crashlens.functions.labels import CRASH_FACTOR_GROUPS, PERSON_FACTOR_GROUPS, SAFETY_GROUPS
 
 
@@ -568,3 +569,98 @@ ORACLES.update(
         "age_histogram_by_sex": AGE_HISTOGRAM_BY_SEX,
     }
 )
+
+
+# ---- profiles (SQL generated from the declared feed schemas) ----
+
+
+
+def _missing(f) -> str:
+    if f.dataType.simpleString() in ("double", "float"):
+        return f"({f.name} IS NULL OR isnan({f.name}))"
+    return f"({f.name} IS NULL)"
+
+
+def _profile_union(build) -> str:
+    parts = []
+    for table, src, schema in (("crashes", CURRENT_CRASHES, _schemas.CRASH_REPORTS), ("persons", CURRENT_PERSONS, _schemas.PERSON_REPORTS)):
+        parts.extend(build(table, src, f) for f in schema.fields)
+    return " UNION ALL ".join(p for p in parts if p)
+
+
+MISSING_VALUE_PROFILE = _profile_union(
+    lambda t, src, f: f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type,
+  count(*) FILTER (WHERE {_missing(f)}) AS missing, round(100.0 * count(*) FILTER (WHERE {_missing(f)}) / count(*), 2) AS missing_pct
+FROM {src}"""
+)
+
+DISTINCT_VALUE_PROFILE = _profile_union(
+    lambda t, src, f: f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name,
+  count(DISTINCT {f.name}) FILTER (WHERE NOT {_missing(f)}) AS distinct_values FROM {src}"""
+)
+
+UNSPECIFIED_CELL_PROFILE = "SELECT * FROM (" + _profile_union(
+    lambda t, src, f: (
+        f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} = 'Unspecified') AS unspecified FROM {src}"
+        if f.dataType.simpleString() == "string"
+        else None
+    )
+) + ") WHERE unspecified > 0"
+
+_SKIP = {"crash_date", "crash_time", "location", "person_id", "vehicle_id"}
+LABEL_VALUE_COUNTS = _profile_union(
+    lambda t, src, f: (
+        f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name, {f.name} AS value, {f.name} IS NULL AS is_null,
+  count(*) AS records, 100.0 * count(*) / (SELECT count(*) FROM {src}) AS pct FROM {src} GROUP BY {f.name}"""
+        if f.dataType.simpleString() == "string" and f.name not in _SKIP
+        else None
+    )
+)
+
+CATEGORICAL_CANDIDATES = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, count(*) AS rows,
+  count(DISTINCT {c})::DOUBLE / count(*) AS ratio, count(DISTINCT {c})::DOUBLE / count(*) < 0.5 AS categorical FROM {src}"""
+    for src, cols in (
+        (CURRENT_CRASHES, ["borough", "zip_code", "contributing_factor_vehicle_1", "vehicle_type_code_1"]),
+        (CURRENT_PERSONS, ["person_type", "person_injury", "person_sex", "safety_equipment", "ped_role", "bodily_injury"]),
+    )
+    for c in cols
+)
+
+COUNTER_CORRELATION = " UNION ALL ".join(
+    f"""SELECT '{x}' AS x, '{y}' AS y, count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) AS pairs,
+  CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2
+    AND var_pop({x}) FILTER (WHERE {y} IS NOT NULL) > 0 AND var_pop({y}) FILTER (WHERE {x} IS NOT NULL) > 0
+  THEN corr({y}, {x}) END AS correlation FROM {CURRENT_CRASHES}"""
+    for x in _COUNTERS
+    for y in _COUNTERS
+)
+
+NUMERIC_SUMMARY = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS n, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std,
+  min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT {c}::DOUBLE AS v FROM {src} WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))"""
+    for c, src in [("person_age", CURRENT_PERSONS)] + [(c, CURRENT_CRASHES) for c in _COUNTERS]
+)
+
+_FACTORS = [f"contributing_factor_vehicle_{i}" for i in range(1, 6)]
+FACTOR_RECODE_IMPACT = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, b AS before, a AS after, b - a AS reduction,
+  CASE WHEN b > 0 THEN 100.0 * (b - a) / b END AS reduction_pct FROM (
+  SELECT count(DISTINCT {c}) + max(({c} IS NULL)::INT) AS b,
+    count(DISTINCT {_case(c, CRASH_FACTOR_GROUPS, c)}) + max(({c} IS NULL)::INT) AS a FROM {CURRENT_CRASHES})"""
+    for c in _FACTORS
+)
+
+ORACLES.update(
+    {
+        "missing_value_profile": MISSING_VALUE_PROFILE,
+        "distinct_value_profile": DISTINCT_VALUE_PROFILE,
+        "unspecified_cell_profile": UNSPECIFIED_CELL_PROFILE,
+        "label_value_counts": LABEL_VALUE_COUNTS,
+        "categorical_candidates": CATEGORICAL_CANDIDATES,
+        "counter_correlation": COUNTER_CORRELATION,
+        "numeric_summary": NUMERIC_SUMMARY,
+        "factor_recode_impact": FACTOR_RECODE_IMPACT,
+    }
+)
