@@ -84,3 +84,46 @@ def apply_job_options(spark: SparkSession) -> None:
     for key, value in JOB_OPTIONS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total bytes under ``paths`` (any Hadoop file system)."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return int(total)
+
+
+def sizing_options(total_input_bytes: int, cores: int, partition_bytes: int = 128 << 20, expansion: float = 4.0) -> dict:
+    """Session options that keep shuffle partitions near ``partition_bytes`` for an input of this size.
+
+    Compressed Parquet grows several times when decoded and shuffled
+    (``expansion``), so the initial shuffle partition count is sized from
+    the expanded bytes and never below twice the cores; adaptive execution
+    then coalesces small partitions and splits skewed ones at run time.
+    Broadcasts that Spark picks by itself stay under 64 MB.
+    """
+    partitions = max(2 * cores, int(total_input_bytes * expansion // partition_bytes) + 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+def apply_sizing(spark: SparkSession, data_dir: str) -> dict:
+    """Size the session's shuffle for the feeds in ``data_dir`` and return the options set."""
+    feeds = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in ("crash_reports", "person_reports")]
+    options = sizing_options(input_bytes(spark, feeds), spark.sparkContext.defaultParallelism)
+    for k, v in options.items():
+        spark.conf.set(k, v)
+    return options

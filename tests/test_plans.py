@@ -42,3 +42,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(descriptive.severity_funnel(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "vehicle_type_code_1" not in scan
+
+
+def test_sizing_grows_with_the_input():
+    from crashlens.session import sizing_options
+
+    small = sizing_options(10 << 20, 8)
+    big = sizing_options(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) > 100_000 // 32
