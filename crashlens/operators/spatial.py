@@ -60,7 +60,7 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 10, key:
     todo = _written(targets.select("lat", "lon").distinct(), "knn_targets")
     ext = cand.agg(
         F.min("lat").alias("a"), F.max("lat").alias("b"), F.min("lon").alias("c"), F.max("lon").alias("d"), F.count(F.lit(1)).alias("n")
-    ).collect()[0]
+    ).crossJoin(todo.agg(F.max(F.abs("lat")).alias("t"), F.count(F.lit(1)).alias("m"))).collect()[0]
     if ext["n"] == 0:
         return cand.limit(0).select(
             F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.lit(0).alias("rank"), F.lit(0.0).alias("dist_km"), key, *payload
@@ -68,10 +68,11 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 10, key:
     span = max(ext["b"] - ext["a"], ext["d"] - ext["c"], 1e-6)
     cell = max(span * math.sqrt(BLOCK_TARGET / (9.0 * max(ext["n"], 1))), 1e-6)
     results = []
-    remaining = todo.count()
+    remaining = ext["m"]
+    # Targets only leave the set, so the first round's largest |lat| bounds every round.
+    max_abs_lat = ext["t"] if ext["t"] is not None else 0.0
     while remaining > 0:
         covers = cell >= span
-        max_abs_lat = todo.agg(F.max(F.abs("lat"))).collect()[0][0]
         bound = EARTH_RADIUS_KM * math.asin(min(1.0, math.cos(math.radians(min(max_abs_lat, 89.9))) * math.sin(math.radians(min(cell, 90.0)))))
         cells = cand.withColumns({"_ci": F.floor(F.col("lat") / cell), "_cj": F.floor(F.col("lon") / cell)})
         offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
