@@ -131,3 +131,16 @@ def test_anchored_report_selection_equals_full_condition_join(spark, sf001):
     fast, _ = report.select_rows(s, req, anchored=True)
     full, _ = report.select_rows(s, req, anchored=False)
     assert rows_of(fast.select("request_id", "unique_id")) == rows_of(full.select("request_id", "unique_id"))
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from crashlens.operators.joins import hot_keys, join_many_to_one
+
+    # Made-up rows: key 1 holds most of the many side, key 4 has no partner.
+    many = spark.createDataFrame([(1, i) for i in range(3000)] + [(k, i) for k in (2, 3, 4) for i in range(3)] + [(None, 0)], "k int, v int")
+    one = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (5, "e")], "k int, label string")
+    assert [r.k for r in hot_keys(many, ["k"]).collect()] == [1]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = rows_of(join_many_to_one(many, one, "k", how))
+        want = rows_of(many.join(one, "k", how))
+        assert got == want, how
