@@ -26,6 +26,24 @@ from crashlens.sources.published import published_table
 KEY = "collision_id"
 
 
+def lead_with(df: DataFrame, first: list[str]) -> DataFrame:
+    """``df`` with the ``first`` columns leading, in that order, and every other column after them."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+# Leading columns of the published join-level tables.
+JOIN_LEAD = [KEY, "unique_id", "crash_date", "crash_time", "borough", "number_of_persons_injured", "number_of_persons_killed", "person_type", "person_injury", "person_age"]
+DROP_LEAD = [KEY, "unique_id", "person_injury", "number_of_persons_injured", "number_of_persons_killed"]
+INTEGRATED_LEAD = [
+    KEY, "crash_datetime", "borough", "zip_code", "number_of_persons_injured", "number_of_persons_killed", "unique_id",
+    "person_type", "person_injury", "person_age", "person_sex", "ped_role", "safety_equipment", "contributing_factor",
+]
+SERVING_LEAD = [
+    KEY, "unique_id", "crash_datetime", "borough", "latitude", "longitude", "number_of_persons_injured",
+    "number_of_persons_killed", "person_age", "person_injury",
+]
+
+
 def join_persons_to_crashes(crashes: DataFrame, persons: DataFrame) -> DataFrame:
     """Inner join, one row per person with its crash's columns first; null ids never match."""
     person_cols = [c for c in persons.columns if c != KEY]
@@ -41,7 +59,7 @@ def join_crashes_persons_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_crashes_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current crash inner-joined to its current persons, one row per person."""
-    return join_crashes_persons_frame(spark, data_dir)
+    return lead_with(join_crashes_persons_frame(spark, data_dir), JOIN_LEAD)
 
 
 def person_counts(persons: DataFrame) -> DataFrame:
@@ -148,20 +166,26 @@ def drop_inconsistent_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join rows of consistent crashes only; every row of a crash that fails either match is removed.
 
     The crash side is filtered before the one join, so no second pass over
-    the joined rows is needed. Row accounting is written beside the output.
+    the joined rows is needed. Row accounting (crashes and rows removed and
+    kept) is written to the shared folder.
     """
     crashes = current_crashes(spark, data_dir).drop("received_at")
     persons = current_persons(spark, data_dir).drop("crash_date", "crash_time", "received_at")
-    return join_persons_to_crashes(consistent_crashes(crashes, persons), persons)
+    out = output_dir(spark, "drop_inconsistent_crashes", data_dir)
+    removal_accounting(crashes, persons).write.mode("overwrite").parquet(f"{out}/accounting")
+    return lead_with(join_persons_to_crashes(consistent_crashes(crashes, persons), persons), DROP_LEAD)
 
 
-def removal_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes and rows removed by the consistency rule, next to those kept."""
-    recon = reconcile_current(spark, data_dir)
-    return recon.agg(
+def removal_accounting(crashes: DataFrame, persons: DataFrame) -> DataFrame:
+    """One row: joined crashes and person rows removed by the consistency rule, and those kept."""
+    counts = person_counts(persons).select(KEY, "person_rows")
+    flags = reconcile(crashes, persons).select(KEY, "both_match").join(counts, KEY)
+    return flags.agg(
         F.count_if(~F.col("both_match")).alias("removed_crashes"),
-        F.coalesce(F.sum(F.when(~F.col("both_match"), F.col("injured_rows") * 0 + F.lit(1))), F.lit(0)).alias("_x"),
-    ).drop("_x")
+        F.coalesce(F.sum(F.when(~F.col("both_match"), F.col("person_rows"))), F.lit(0)).cast("long").alias("removed_rows"),
+        F.count_if(F.col("both_match")).alias("kept_crashes"),
+        F.coalesce(F.sum(F.when(F.col("both_match"), F.col("person_rows"))), F.lit(0)).cast("long").alias("kept_rows"),
+    )
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +293,7 @@ def integrate_crashes_persons(spark: SparkSession, data_dir: str, seed: int = 42
         persons.agg(F.count(F.lit(1)).alias("person_rows"))
     ).crossJoin(counts).withColumn("expansion", F.try_divide(F.col("joined_rows").cast("double"), F.col("crash_rows")))
     audit.write.mode("overwrite").parquet(f"{out}/join_audit")
-    return result
+    return lead_with(result, INTEGRATED_LEAD)
 
 
 _SMALLINT = ["person_age", *COUNTERS]
@@ -367,7 +391,7 @@ def build_serving_table(spark: SparkSession, data_dir: str, seed: int = 42, samp
     out = output_dir(spark, "serving_sample", data_dir, str(seed), str(sample_rows))
     stored = serving_table(spark, data_dir, seed, rebuild=True)
     seeded_sample(stored, sample_rows, seed).write.mode("overwrite").parquet(out)
-    return stored
+    return lead_with(stored, SERVING_LEAD)
 
 
 def casualty_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,11 @@ def test_hot_key_join_equals_plain_join(spark):
         got = rows_of(join_many_to_one(many, one, "k", how))
         want = rows_of(many.join(one, "k", how))
         assert got == want, how
+
+
+def test_removal_accounting_adds_up(spark, sf001):
+    crashes = current_crashes(spark, sf001).drop("received_at")
+    persons = current_persons(spark, sf001).drop("crash_date", "crash_time", "received_at")
+    a = integration.removal_accounting(crashes, persons).collect()[0]
+    assert a.kept_rows == integration.drop_inconsistent_crashes(spark, sf001).count()
+    assert a.kept_rows + a.removed_rows == integration.join_crashes_persons(spark, sf001).count()
