@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from crashlens.operators.recode import emotional_status_rules
 from crashlens.plans import crash_cleaning, ingest, integration, neighbours, person_cleaning
 from crashlens.plans.crash_cleaning import geo_valid
 from crashlens.sources.feeds import current_crashes, current_persons, read_crash_reports
@@ -152,3 +153,32 @@ def test_removal_accounting_adds_up(spark, sf001):
     a = integration.removal_accounting(crashes, persons).collect()[0]
     assert a.kept_rows == integration.drop_inconsistent_crashes(spark, sf001).count()
     assert a.kept_rows + a.removed_rows == integration.join_crashes_persons(spark, sf001).count()
+
+
+def test_label_draw_shares_follow_group_donors(spark, sf001):
+    raw = current_persons(spark, sf001)
+    base = raw.withColumn("emotional_status", emotional_status_rules())
+    got = person_cleaning.impute_person_labels(spark, sf001).withColumnRenamed("ejection", "filled")
+    j = base.select("unique_id", "person_type", "person_injury", "ejection").join(got.select("unique_id", "filled"), "unique_id")
+    drawn = j.filter(F.col("ejection").isNull() & F.col("person_type").isNotNull() & F.col("person_injury").isNotNull())
+    donors = j.filter(F.col("ejection").isNotNull())
+    for g in drawn.groupBy("person_type", "person_injury").count().filter("count >= 1000").collect():
+        sel = (F.col("person_type") == g.person_type) & (F.col("person_injury") == g.person_injury)
+        d = {r[0]: r[1] for r in donors.filter(sel).groupBy("ejection").count().collect()}
+        w = {r[0]: r[1] for r in drawn.filter(sel).groupBy("filled").count().collect()}
+        dn, wn = sum(d.values()), sum(w.values())
+        for v in set(d) | set(w):
+            assert abs(d.get(v, 0) / dn - w.get(v, 0) / wn) <= 0.02, (g, v)
+
+
+def test_age_draw_shares_follow_valid_ages(spark, data_root):
+    import os
+
+    sf01 = os.path.join(data_root, "sf0.1")
+    df = person_cleaning.impute_person_age(spark, sf01)
+    valid = {r[0]: r[1] for r in df.filter(~F.col("imputed")).groupBy("person_age").count().collect()}
+    drawn = {r[0]: r[1] for r in df.filter(F.col("imputed")).groupBy("person_age").count().collect()}
+    vn, dn = sum(valid.values()), sum(drawn.values())
+    assert dn >= 10_000
+    for age in set(valid) | set(drawn):
+        assert abs(valid.get(age, 0) / vn - drawn.get(age, 0) / dn) <= 0.01, age
