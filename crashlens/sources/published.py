@@ -6,14 +6,17 @@ stages and queries after it. Reading the written table cuts the lineage, so a
 lost executor re-reads a file instead of recomputing the whole pipeline, and
 downstream plans stay small.
 
-A stage's folder is named by the job, its parameters and a fingerprint of the
-input files (path, size, modification time), so a changed feed gets a new
-folder and an unchanged one reuses the table already written.
+A stage's folder is named by the job, its parameters, a fingerprint of the
+input files (path, size, modification time) and a hash of this package's
+source, so a changed feed or changed code gets a new folder, and an unchanged
+one reuses the table already written.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +45,20 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of every Python source file of the package."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
 def _complete(spark: SparkSession, folder: str) -> bool:
     p, fs = _hadoop_fs(spark, f"{folder}/_SUCCESS")
     return bool(fs.exists(p))
@@ -57,7 +74,7 @@ def published_table(
     rebuild: bool = False,
 ) -> DataFrame:
     """The stage table of ``job`` over ``inputs``, built with ``build()`` unless already written."""
-    folder = output_dir(spark, job, *inputs, *params, input_fingerprint(spark, inputs))
+    folder = output_dir(spark, job, *inputs, *params, input_fingerprint(spark, inputs), code_fingerprint())
     if rebuild or not _complete(spark, folder):
         writer = build().write.mode("overwrite")
         if partition_by:
