@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.geo import parse_point
 from crashlens.operators import geo, recode
 from crashlens.operators.profile import completeness, presence_patterns, round_half_up
 from crashlens.plans.crash_cleaning import geo_valid

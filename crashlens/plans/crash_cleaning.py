@@ -15,7 +15,7 @@ from crashlens.functions.text import clean_zip
 from crashlens.functions.timeparse import parse_crash_datetime
 from crashlens.operators import geo, recode
 from crashlens.operators.profile import missing_profile
-from crashlens.schemas import CLEAN_CRASH_COLUMNS, CLEAN_CRASHES, COUNTERS, LOCATION_FIELDS, VEHICLE_TYPES
+from crashlens.schemas import CLEAN_CRASH_COLUMNS, CLEAN_CRASHES, LOCATION_FIELDS, VEHICLE_TYPES
 from crashlens.session import output_dir
 from crashlens.sources.feeds import current_crashes, table_path
 from crashlens.sources.published import published_table
@@ -135,18 +135,3 @@ def deaths_per_100_crashes_by_borough(spark: SparkSession, data_dir: str) -> Dat
     w = Window.orderBy(F.col("deaths_per_100").desc(), F.col("borough"))
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
-
-__all__ = [
-    "COUNTERS",
-    "clean_crash_table",
-    "clean_crashes",
-    "clean_frame",
-    "deaths_per_100_crashes_by_borough",
-    "fill_casualty_totals",
-    "fill_street_names",
-    "geo_valid",
-    "impute_location_labels",
-    "located_labels",
-    "parse_crash_timestamp",
-    "standardize_crash_factors",
-]
