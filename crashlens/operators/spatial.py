@@ -40,6 +40,12 @@ def capped_candidates(points: DataFrame, k: int, key: str, lat: str = "lat", lon
     return points.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
+def _compute_width(df: DataFrame) -> int:
+    """Partitions for a compute-heavy join: the session's shuffle width, at least two per core."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, name)
@@ -84,11 +90,14 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 10, key:
             (F.floor(F.col("t_lat") / cell) + F.col("o.di")).alias("_ci"),
             (F.floor(F.col("t_lon") / cell) + F.col("o.dj")).alias("_cj"),
         )
-        pairs = blocks.join(cells, ["_ci", "_cj"]).withColumn(
-            "dist_km", F.round(haversine_km("t_lat", "t_lon", "lat", "lon"), 9)
-        )
+        # The join inputs are small but their product is not: an explicit
+        # partition count keeps adaptive execution from folding the distance
+        # computation into a single task.
+        width = _compute_width(todo)
+        pairs = blocks.repartition(width, "_ci", "_cj").join(cells.repartition(width, "_ci", "_cj"), ["_ci", "_cj"])
+        pairs = pairs.withColumn("dist_km", F.round(haversine_km("t_lat", "t_lon", "lat", "lon"), 9))
         w = Window.partitionBy("t_lat", "t_lon").orderBy("dist_km", key)
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        ranked = pairs.repartition(width, "t_lat", "t_lon").withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         ranked = _written(ranked.select("t_lat", "t_lon", "rank", "dist_km", key, *payload), "knn_round")
         per_target = ranked.groupBy("t_lat", "t_lon").agg(F.count(F.lit(1)).alias("_found"), F.max("dist_km").alias("_kth"))
         final = per_target.filter(
