@@ -409,7 +409,7 @@ CRASH_RETENTION_AUDIT = f"""
 WITH c AS (SELECT {_RULE} AS r FROM {CURRENT_CRASHES}),
 n(rule_order, rule) AS (VALUES (1, 'no_location'), (2, 'no_coordinates'), (3, 'zero_point'), (4, 'outside_box')),
 k AS (SELECT n.rule_order, n.rule, count(c.r) AS removed FROM n LEFT JOIN c ON c.r = n.rule_order GROUP BY 1, 2)
-SELECT rule_order, rule, removed, (SELECT count(*) FROM c) - sum(removed) OVER (ORDER BY rule_order) AS remaining,
+SELECT rule_order, rule, removed, CAST((SELECT count(*) FROM c) - sum(removed) OVER (ORDER BY rule_order) AS BIGINT) AS remaining,
   round(100.0 * ((SELECT count(*) FROM c) - sum(removed) OVER (ORDER BY rule_order)) / (SELECT count(*) FROM c), 2) AS retained_pct
 FROM k
 """
