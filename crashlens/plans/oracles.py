@@ -664,3 +664,64 @@ ORACLES.update(
         "factor_recode_impact": FACTOR_RECODE_IMPACT,
     }
 )
+
+
+# ---- more person and crash distributions ----
+
+PERSON_LABEL_JOINT_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{c}' AS label_column, person_type, person_injury, {c} AS value, {c} IS NULL AS is_null, count(*) AS persons
+FROM {CURRENT_PERSONS} GROUP BY person_type, person_injury, {c}"""
+    for c in ["ejection", "emotional_status", "bodily_injury", "position_in_vehicle", "complaint", "safety_equipment", "ped_role"]
+)
+
+INJURIES_BY_TOP_FACTORS = f"""
+WITH c AS {CURRENT_CRASHES},
+top AS (SELECT contributing_factor_vehicle_1 AS factor, CAST(row_number() OVER (ORDER BY count(*) DESC,
+  contributing_factor_vehicle_1) AS INTEGER) AS rank FROM c WHERE contributing_factor_vehicle_1 IS NOT NULL GROUP BY 1),
+v AS (SELECT c.contributing_factor_vehicle_1 AS factor, c.number_of_persons_injured::DOUBLE AS v FROM c
+  JOIN top ON top.factor = c.contributing_factor_vehicle_1 AND top.rank <= 8 WHERE c.number_of_persons_injured IS NOT NULL),
+q AS (SELECT factor, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM v GROUP BY 1)
+SELECT q.factor, any_value(top.rank) AS rank, any_value(n) AS n, any_value(q1) AS q1, any_value(median) AS median,
+  any_value(q3) AS q3, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+  max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q USING (factor) JOIN top USING (factor) GROUP BY q.factor
+"""
+
+AGE_IQR_OUTLIERS = f"""
+WITH p AS {CURRENT_PERSONS}, a AS (SELECT person_age AS v FROM p WHERE person_age IS NOT NULL AND NOT isnan(person_age)),
+f AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM a)
+SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+  (SELECT count(*) FROM a WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers,
+  round(100.0 * (SELECT count(*) FROM a WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) / (SELECT count(*) FROM p), 2) AS pct,
+  coalesce((SELECT list_sort(list(DISTINCT v))[1:5] FROM a WHERE v < q1 - 1.5 * (q3 - q1)), []::DOUBLE[]) AS low_values,
+  coalesce((SELECT list_sort(list(DISTINCT v))[1:5] FROM a WHERE v > q3 + 1.5 * (q3 - q1)), []::DOUBLE[]) AS high_values
+FROM f
+"""
+
+_VALID_AGE = "CASE WHEN person_age IS NOT NULL AND NOT isnan(person_age) AND person_age > 0 AND person_age <= 91 THEN person_age END"
+VALUE_SHARES = f"""
+SELECT 'contributing_factor_vehicle_1' AS column_name, 'all' AS base, contributing_factor_vehicle_1 AS value, count(*) AS records,
+  count(*)::DOUBLE / (SELECT count(*) FROM {CURRENT_CRASHES}) AS share
+FROM {CURRENT_CRASHES} WHERE contributing_factor_vehicle_1 IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'person_sex', 'all', person_sex, count(*), count(*)::DOUBLE / (SELECT count(*) FROM {CURRENT_PERSONS})
+FROM {CURRENT_PERSONS} WHERE person_sex IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'person_age', 'non_null', a, count(*), count(*)::DOUBLE / sum(count(*)) OVER ()
+FROM (SELECT CAST(CAST({_VALID_AGE} AS BIGINT) AS VARCHAR) AS a FROM {CURRENT_PERSONS}) WHERE a IS NOT NULL GROUP BY 3
+UNION ALL SELECT 'vehicle_type_code_1', 'top', value, records, records::DOUBLE / sum(records) OVER () FROM (
+  SELECT vehicle_type_code_1 AS value, count(*) AS records FROM {CURRENT_CRASHES} WHERE vehicle_type_code_1 IS NOT NULL
+  GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 8)
+UNION ALL SELECT 'ped_location', 'top', value, records, records::DOUBLE / sum(records) OVER () FROM (
+  SELECT ped_location AS value, count(*) AS records FROM {CURRENT_PERSONS} WHERE person_type = 'Pedestrian'
+  AND ped_location IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5)
+"""
+
+ORACLES.update(
+    {
+        "person_label_joint_counts": PERSON_LABEL_JOINT_COUNTS,
+        "injuries_by_top_factors": INJURIES_BY_TOP_FACTORS,
+        "age_iqr_outliers": AGE_IQR_OUTLIERS,
+        "value_shares": VALUE_SHARES,
+    }
+)
