@@ -725,3 +725,129 @@ ORACLES.update(
         "value_shares": VALUE_SHARES,
     }
 )
+
+
+# ---- ingestion, merges, streams, clean crashes and joins ----
+
+_CRASH_COLS = [f.name for f in _schemas.CRASH_REPORTS.fields]
+_PERSON_COLS = [f.name for f in _schemas.PERSON_REPORTS.fields]
+
+MERGE_CRASH_UPDATES = f"SELECT {', '.join(_CRASH_COLS)} FROM {CURRENT_CRASHES}"
+STREAM_CRASH_FEED = MERGE_CRASH_UPDATES
+
+def _date(d: str) -> str:
+    ds = _strip(d)
+    return (
+        f"CAST((CASE WHEN regexp_full_match({ds}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN try_strptime({ds}, '%m/%d/%Y') "
+        f"WHEN regexp_full_match({ds}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({ds}, '%Y-%m-%d') END) AS DATE)"
+    )
+
+
+STREAM_DAILY_CRASH_COUNTS = f"""
+SELECT d AS crash_date, count(DISTINCT collision_id) AS crashes FROM (SELECT collision_id, {_date('crash_date')} AS d
+FROM {CURRENT_CRASHES}) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+STREAM_RECONCILIATION_STATUS = f"""
+SELECT collision_id, injured_rows, killed_rows, reported_injured, reported_killed, injured_match, killed_match
+FROM ({RECONCILE_CASUALTY_COUNTS})
+"""
+
+_INGESTED = ["collision_id", "crash_datetime"] + [c for c in _CRASH_COLS if c not in ("collision_id", "crash_date", "crash_time")]
+INGEST_CRASH_REPORTS = f"""
+SELECT {', '.join(_INGESTED)} FROM (
+  SELECT * REPLACE (CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+    CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude),
+    CAST({_datetime('crash_date', 'crash_time')} AS TIMESTAMP) AS crash_datetime
+  FROM {CURRENT_CRASHES}) WHERE crash_datetime IS NOT NULL
+"""
+
+_PERSON_OUT = ["unique_id", "collision_id", "crash_datetime"] + [
+    c for c in _PERSON_COLS if c not in ("unique_id", "collision_id", "crash_date", "crash_time")
+]
+INGEST_PERSON_REPORTS = f"""
+SELECT {', '.join(_PERSON_OUT)} FROM (
+  SELECT * REPLACE (CASE WHEN isnan(person_age) THEN NULL ELSE person_age END AS person_age),
+    CAST({_datetime('crash_date', 'crash_time')} AS TIMESTAMP) AS crash_datetime FROM {CURRENT_PERSONS})
+"""
+
+_STREETS_FILLED = """coalesce(CASE WHEN on_street_name IS NULL AND cross_street_name IS NULL THEN off_street_name ELSE on_street_name END,
+  'Unknown Street') AS on_street_name, coalesce(cross_street_name, 'No Cross Street') AS cross_street_name,
+  coalesce(off_street_name, 'No Off Street') AS off_street_name"""
+
+
+def _total(o: str) -> str:
+    return (
+        f"CAST(coalesce(number_of_persons_{o}, coalesce(number_of_pedestrians_{o}, 0) + coalesce(number_of_cyclist_{o}, 0)"
+        f" + coalesce(number_of_motorist_{o}, 0)) AS INTEGER) AS number_of_persons_{o}"
+    )
+
+
+CLEAN_CRASHES = f"""
+SELECT collision_id, CAST({_datetime('crash_date', 'crash_time')} AS TIMESTAMP) AS crash_datetime,
+  coalesce(borough, db, 'Unknown') AS borough, coalesce(zip_code, dz, '-1') AS zip_code, latitude, longitude, location,
+  {_STREETS_FILLED}, {_total('injured')}, {_total('killed')},
+  number_of_pedestrians_injured, number_of_pedestrians_killed, number_of_cyclist_injured, number_of_cyclist_killed,
+  number_of_motorist_injured, number_of_motorist_killed,
+  {', '.join(_case(f'contributing_factor_vehicle_{i}', CRASH_FACTOR_GROUPS, f'contributing_factor_vehicle_{i}') + f' AS contributing_factor_vehicle_{i}' for i in range(1, 6))},
+  {', '.join(f"coalesce(vehicle_type_code_{i}, 'Unknown') AS vehicle_type_code_{i}" for i in range(1, 6))}
+FROM {_LOCATED}
+"""
+STAGE_CSV_ROUND_TRIP = CLEAN_CRASHES
+
+_JOIN_LEAD = ["collision_id", "unique_id", "crash_date", "crash_time", "borough", "number_of_persons_injured",
+              "number_of_persons_killed", "person_type", "person_injury", "person_age"]
+_CRASH_SIDE = [c for c in _CRASH_COLS if c != "received_at"]
+_PERSON_SIDE = [c for c in _PERSON_COLS if c not in ("collision_id", "crash_date", "crash_time", "received_at")]
+_JOIN_ORDER = _JOIN_LEAD + [c for c in _CRASH_SIDE + _PERSON_SIDE if c not in _JOIN_LEAD]
+
+
+def _qualified(c: str) -> str:
+    return f"c.{c}" if c in _CRASH_SIDE else f"p.{c}"
+
+
+JOIN_CRASHES_PERSONS = f"""
+SELECT {', '.join(_qualified(c) for c in _JOIN_ORDER)}
+FROM {CURRENT_CRASHES} c JOIN {CURRENT_PERSONS} p ON c.collision_id = p.collision_id
+"""
+
+_DROP_LEAD = ["collision_id", "unique_id", "person_injury", "number_of_persons_injured", "number_of_persons_killed"]
+_DROP_ORDER = _DROP_LEAD + [c for c in _CRASH_SIDE + _PERSON_SIDE if c not in _DROP_LEAD]
+DROP_INCONSISTENT_CRASHES = f"""
+SELECT {', '.join(_qualified(c) for c in _DROP_ORDER)}
+FROM {CURRENT_CRASHES} c JOIN {CURRENT_PERSONS} p ON c.collision_id = p.collision_id
+WHERE c.collision_id IN (SELECT collision_id FROM ({RECONCILE_CASUALTY_COUNTS}) WHERE both_match)
+"""
+
+IMPUTATION_AUDIT = f"""
+WITH l AS {_LOCATED}, p AS {CURRENT_PERSONS}
+SELECT 'borough' AS column_name, count(*) FILTER (WHERE borough IS NULL) AS missing_before,
+  count(*) FILTER (WHERE borough IS NULL AND db IS NOT NULL) AS filled,
+  count(*) FILTER (WHERE borough IS NULL AND db IS NULL) AS still_missing,
+  round(100.0 * count(*) FILTER (WHERE borough IS NULL AND db IS NOT NULL) / nullif(count(*) FILTER (WHERE borough IS NULL), 0), 2) AS fill_rate,
+  0::BIGINT AS overwritten FROM l
+UNION ALL SELECT 'zip_code', count(*) FILTER (WHERE zip_code IS NULL), count(*) FILTER (WHERE zip_code IS NULL AND dz IS NOT NULL),
+  count(*) FILTER (WHERE zip_code IS NULL AND dz IS NULL),
+  round(100.0 * count(*) FILTER (WHERE zip_code IS NULL AND dz IS NOT NULL) / nullif(count(*) FILTER (WHERE zip_code IS NULL), 0), 2),
+  0::BIGINT FROM l
+UNION ALL SELECT 'ped_role', count(*) FILTER (WHERE ped_role IS NULL), count(*) FILTER (WHERE ped_role IS NULL), 0::BIGINT,
+  CASE WHEN count(*) FILTER (WHERE ped_role IS NULL) > 0 THEN 100.0 END,
+  count(*) FILTER (WHERE ped_role IS NOT NULL AND person_type = 'Occupant' AND person_injury = 'Injured' AND ped_role <> 'Driver')
+FROM p
+"""
+
+ORACLES.update(
+    {
+        "merge_crash_updates": MERGE_CRASH_UPDATES,
+        "stream_crash_feed": STREAM_CRASH_FEED,
+        "stream_daily_crash_counts": STREAM_DAILY_CRASH_COUNTS,
+        "stream_reconciliation_status": STREAM_RECONCILIATION_STATUS,
+        "ingest_crash_reports": INGEST_CRASH_REPORTS,
+        "ingest_person_reports": INGEST_PERSON_REPORTS,
+        "clean_crashes": CLEAN_CRASHES,
+        "stage_csv_round_trip": STAGE_CSV_ROUND_TRIP,
+        "join_crashes_persons": JOIN_CRASHES_PERSONS,
+        "drop_inconsistent_crashes": DROP_INCONSISTENT_CRASHES,
+        "imputation_audit": IMPUTATION_AUDIT,
+    }
+)
