@@ -2,9 +2,12 @@
 
 A feed can tie a third of its rows to one key (a bulk-linked crash, a fallback
 coordinate). A plain shuffle join sends all of those rows to one task. The
-join below finds such hot keys with a partial aggregation and joins them
-against a broadcast of their (few) partner rows, while every other key takes
-the normal shuffle path.
+join below finds such hot keys with a partial aggregation over the key
+column, then salts them: each row of a hot key gets one of ``SALTS`` salts
+from a hash of its content, and the hot key's partner rows (unique per key,
+so at most ``SALTS`` copies each) are replicated once per salt. One scan and
+one shuffle on (key, salt) then spread a hot key over ``SALTS`` tasks; cold
+keys keep salt 0 and join as usual.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 # are at most HOT_KEY_SHARE hot keys: the broadcast side is bounded by that
 # many rows of the unique side, whatever the size of the data.
 HOT_KEY_SHARE = 1000
+# Tasks a hot key is spread over.
+SALTS = 32
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: int = HOT_KEY_SHARE) -> DataFrame:
@@ -41,18 +46,20 @@ def join_many_to_one(
     keys: list[str] | str,
     how: str = "inner",
     share: int = HOT_KEY_SHARE,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``many`` (keys may repeat, possibly heavily) to ``one`` (keys unique).
 
-    Supported ``how``: inner, left, left_semi, left_anti. Rows of hot keys are
-    joined against a broadcast of their partner rows from ``one`` (at most
-    ``share`` of them); the rest use a regular shuffle join.
+    Supported ``how``: inner, left, left_semi, left_anti. The hot-key table
+    has at most ``share`` rows and is broadcast; rows of ``one`` grow by at
+    most ``share * (salts - 1)`` copies.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(many, keys, share))
-    hot_one = F.broadcast(one.join(hot, keys, "left_semi"))
-    hot_part = many.join(hot, keys, "left_semi").join(hot_one, keys, how)
-    cold_part = many.join(hot, keys, "left_anti").join(one, keys, how)
-    return hot_part.unionByName(cold_part)
+    hot = F.broadcast(hot_keys(many, keys, share).withColumn("_hot", F.lit(True)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.lit(salts))).otherwise(F.lit(0))
+    salted_many = many.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_one = one.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_many.join(salted_one, [*keys, "_salt"], how).drop("_salt")

@@ -2,7 +2,7 @@
 
 The person table is the large side and one bulk-linked crash can hold a tenth
 of all person rows, so every person-to-crash join goes through
-``join_many_to_one``, which routes hot crash ids through a bounded broadcast.
+``join_many_to_one``, which salts hot crash ids over many tasks.
 Per-crash person counts are partial-aggregated before they meet the crash
 table, so reconciliation never shuffles person rows by crash id.
 """
