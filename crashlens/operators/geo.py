@@ -103,7 +103,7 @@ def impute_by_location(df: DataFrame, cols: list[str], order: str = "collision_i
     ``df`` must carry ``lat_key`` and ``lon_key``. Each column is filled
     independently; known values never change; with no donor the null stays.
     Adds ``<col>_filled`` flags. The donor table has one row per location; it
-    is joined back with the hot-key-safe join because a fallback point can
+    is joined back with the salted hot-key join because a fallback point can
     hold a large share of all crashes.
     """
     donors = None
