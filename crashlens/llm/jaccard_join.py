@@ -10,11 +10,13 @@ comparing all members of a large group with each other:
    documents are done here.
 2. Documents that share a rare shingle are compared with the one among them
    whose shingles are the most repeated, as an original is among its edited
-   copies. The links found partition the similar documents into groups.
+   copies. The documents around such an original form a group, linked or not.
 3. The matrix holds each group's rare shingles and the union of its members'
-   sets. A document of another group that shares a rare shingle is held against
-   the union: only if the overlap could still reach the threshold is the group
-   opened and its members compared one by one.
+   sets. Documents that share a rare shingle with a group they are not wholly
+   linked to are held against the union: only if the overlap could still reach
+   the threshold is the group opened and its members compared. A task compares
+   many documents with many members by one matrix product, and returns no more
+   links than it takes to connect them.
 
 Step 3 covers every pair that step 2 left out, so no link is lost.
 """
@@ -31,8 +33,11 @@ from crashlens.llm.sketch import build_sketch
 from crashlens.llm.words import WHITESPACE, byte_table, chunks, grams, mixed, split_words
 
 _U64 = np.uint64
-#: Members of a group whose union is stored as one row of the matrix.
-GROUP_MEMBERS = 64
+#: Shingles of the members that one task holds, and of the documents it compares with them.
+GROUP_CODES, ASKED_CODES = 1 << 20, 1 << 21
+#: Shingles whose union is one column range of the matrix.
+_UNION_CODES = 1 << 15
+_CELLS = 1 << 23
 
 
 def shingle_sets(texts: pa.Array, table: np.ndarray, words_in: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +78,69 @@ def _lists(values: pa.Array, first: np.ndarray, empty_is_null: bool) -> pa.Array
 _SETS_DDL = "doc long, size long, print long, weight int, codes array<long>, rare array<long>, indexed array<boolean>"
 
 
-def _overlap(a: str, b: str):
-    return F.size(F.array_intersect(a, b)).cast("long")
-
-
 def _similar(threshold: int):
-    both = _overlap("codes_a", "codes_b")
+    both = F.size(F.array_intersect("codes_a", "codes_b")).cast("long")
     return both * 100 >= F.lit(threshold) * (F.size("codes_a") + F.size("codes_b") - both)
 
 
+def _columns(sets: pa.Table, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = sets[f"{prefix}codes"].combine_chunks()
+    size = pa.compute.list_value_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
+    return codes.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]), sets[f"{prefix}root"].to_numpy()
+
+
+def _ranges(first: np.ndarray, limit: int):
+    """Ranges of sets that hold at most ``limit`` codes, or one set."""
+    at = 0
+    while at < len(first) - 1:
+        to = max(at + 1, int(np.searchsorted(first, first[at] + limit, "right")) - 1)
+        yield at, to
+        at = to
+
+
+def linked_groups(members: pa.Table, asked: pa.Table, threshold: int) -> list[tuple[int, int]]:
+    """Pairs of different roots that connect all similar sets of ``members`` and ``asked``."""
+    codes, first, roots = _columns(members)
+    asked_codes, asked_first, asked_roots = _columns(asked, "asked_")
+    asked_size, size = np.diff(asked_first), np.diff(first)
+    top: dict[int, int] = {}
+
+    def find(x):
+        while x in top:
+            x = top[x]
+        return x
+
+    links = []
+    for a, b in _ranges(first, _UNION_CODES):
+        union, column = np.unique(codes[first[a] : first[b]], return_inverse=True)
+        held = np.zeros((len(union), b - a), np.float32)
+        held[column, np.repeat(np.arange(b - a), size[a:b])] = 1
+        place = np.minimum(np.searchsorted(union, asked_codes), len(union) - 1)
+        known = union[place] == asked_codes
+        owner = np.repeat(np.arange(len(asked_size)), asked_size)
+        bound = np.bincount(owner[known], minlength=len(asked_size))
+        opened = np.flatnonzero(bound * 100 >= asked_size * threshold)
+        row_of = np.full(len(asked_size), -1)
+        step = max(1, _CELLS // len(union))
+        for at in range(0, len(opened), step):
+            own = opened[at : at + step]
+            row_of[:] = -1
+            row_of[own] = np.arange(len(own))
+            use = known & (row_of[owner] >= 0)
+            rows = np.zeros((len(own), len(union)), np.float32)
+            rows[row_of[owner[use]], place[use]] = 1
+            both = np.rint(rows @ held).astype(np.int64)
+            total = asked_size[own][:, None] + size[a:b][None, :] - both
+            x, y = np.nonzero(both * 100 >= threshold * total)
+            pairs = np.unique(np.stack([asked_roots[own[x]], roots[a + y]], axis=1), axis=0)
+            for i, j in pairs[pairs[:, 0] != pairs[:, 1]].tolist():
+                i_top, j_top = find(i), find(j)
+                if i_top != j_top:
+                    top[i_top] = j_top
+                    links.append((i, j))
+    return links
+
+
 def similar_components(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -148,6 +207,7 @@ def similar_components(
                 )
 
     all_sets = stored(keyed.mapInArrow(sets, _SETS_DDL), "shingle_sets")
+    ranks.destroy()
     # equal sets are one node from here on
     body = F.struct("size", "weight", "codes", "rare", "indexed")
     nodes = stored(
@@ -169,41 +229,54 @@ def similar_components(
         .filter("x <> y")
         .select("code", "hub")
     )
-    near_hub = entries.join(hubs, "code").filter("print <> hub")
-    near_hub = near_hub.select(F.least("print", "hub").alias("a"), F.greatest("print", "hub").alias("b")).distinct()
-    links = stored(compared(near_hub), "shingle_links")
-    groups = connected_components(links, "shingle_groups")
-
-    grouped = nodes.select("print", "size", "codes").join(groups.withColumnRenamed("node", "print"), "print", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "print"))
-    sizes = grouped.groupBy("root").agg(F.count("*").alias("members"))
-    part = F.pmod(F.xxhash64("print"), F.ceil(F.col("members") / GROUP_MEMBERS))
-    grouped = stored(
-        grouped.join(sizes, "root").withColumn("part", part).select("print", "size", "codes", "root", "part"),
-        "shingle_matrix",
+    near_hub = stored(
+        entries.join(hubs, "code").filter("print <> hub").groupBy("print", "hub").agg(F.count("*").alias("shared")),
+        "shingle_hubs",
+    )
+    pairs = near_hub.select(F.least("print", "hub").alias("a"), F.greatest("print", "hub").alias("b")).distinct()
+    links = stored(compared(pairs), "shingle_links")
+    roots = connected_components(links, "shingle_groups")
+
+    # a document that is not linked yet joins the group of the original it shares most with
+    nearest = near_hub.groupBy("print").agg(F.max(F.struct("shared", "hub"))["hub"].alias("hub"))
+    nearest = nearest.join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
+    grouped = (
+        nodes.select("print", "size")
+        .join(roots.withColumnRenamed("node", "print"), "print", "left")
+        .join(nearest.select("print", F.coalesce("hub_root", "hub").alias("near")), "print", "left")
+        .select("print", "size", F.coalesce("root", "print").alias("root"), F.coalesce("root", "near", "print").alias("family"))
     )
-    labelled = entries.join(grouped.select("print", "root", "part"), "print")
+    parts = grouped.groupBy("family").agg(F.ceil(F.sum("size") / GROUP_CODES).alias("parts"))
+    part = F.pmod(F.xxhash64("print"), F.col("parts"))
+    grouped = stored(grouped.join(parts, "family").withColumn("part", part).drop("parts", "size"), "shingle_matrix")
+
+    labelled = entries.join(grouped, "print")
     mixed_codes = labelled.groupBy("code").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
     labelled = stored(labelled.join(mixed_codes.select("code"), "code", "left_semi"), "shingle_labels")
+    group = ["family", "part"]
     matrix = (
         labelled.filter("indexed")
-        .groupBy("code", "root", "part")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    )
-    asked = labelled.select("code", "print", "size", F.col("root").alias("own"))
-    reach = F.expr(f"own <> root and least <= size and most * 100 >= size * {threshold}")
-    open_to = asked.join(matrix, "code").filter(reach).select("print", "size", "root", "part").distinct()
-    unions = grouped.groupBy("root", "part").agg(F.array_distinct(F.flatten(F.collect_list("codes"))).alias("union"))
-    bounded = (
-        open_to.join(nodes.select("print", "codes"), "print")
-        .join(unions, ["root", "part"])
-        .filter(_overlap("codes", "union") * 100 >= F.col("size") * threshold)
-        .select(F.col("print").alias("a"), F.col("size").alias("size_a"), "root", "part")
+        .groupBy("code", *group)
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("root").alias("x"), F.max("root").alias("y"))
     )
-    members = grouped.select(F.col("print").alias("b"), F.col("size").alias("size_b"), "root", "part")
-    fits = F.expr(f"size_b <= size_a and size_b * 100 >= size_a * {threshold}")
-    opened = bounded.join(members, ["root", "part"]).filter(fits).select("a", "b")
-    linked = connected_components(links.union(compared(opened)), "shingle_components")
+    asked = labelled.select("code", "print", "size", "root")
+    reach = F.expr(f"(x <> root or y <> root) and least <= size and most * 100 >= size * {threshold}")
+    open_to = stored(asked.join(matrix, "code").filter(reach).select("print", "size", asked["root"], *group).distinct(), "shingle_asked")
+    shares = open_to.groupBy(*group).agg(F.ceil(F.sum("size") / ASKED_CODES).alias("shares"))
+    asked = open_to.join(shares, group).withColumn("share", F.pmod(F.xxhash64("print"), F.col("shares")))
+    asked = asked.select("print", "root", *group, "share").join(nodes.select("print", "codes"), "print")
+    members = grouped.join(shares, group).join(nodes.select("print", "codes"), "print")
+    members = members.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+
+    def open_group(held: pa.Table, own: pa.Table) -> pa.Table:
+        found = linked_groups(held, own, threshold) if held.num_rows and own.num_rows else []
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+    # both sides come from one table; new names keep Spark from taking them for the same columns
+    asked = asked.select(*[F.col(c).alias(f"asked_{c}") for c in asked.columns])
+    keys = [*group, "share"]
+    opened = members.groupBy(*keys).cogroup(asked.groupBy(*[f"asked_{k}" for k in keys])).applyInArrow(open_group, "a long, b long")
+    linked = connected_components(links.union(opened), "shingle_components")
 
     labelled_docs = all_sets.select("doc", "size", "print").join(linked.withColumnRenamed("node", "print"), "print", "left")
     labelled_docs = labelled_docs.withColumn("root", F.coalesce("root", "print"))
