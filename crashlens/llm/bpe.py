@@ -10,6 +10,8 @@ with a failing pair go through the merges one by one.
 
 from __future__ import annotations
 
+import functools
+import heapq
 import json
 from array import array
 
@@ -26,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}
 
 #: Distinct words remembered by one task.
 CACHED_WORDS = 400_000
+#: Bytes from which a word is merged on its own.
+LONG_WORD = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -105,22 +109,51 @@ class Vocabulary:
 
     def exact(self, word: bytes) -> list[int]:
         """The encoding by its definition: the earliest merge first, leftmost first."""
-        parts = list(word)
+        parts, n = list(word), len(word)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(m, i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if (m := self.merged.get(a << 32 | b))]
+        heapq.heapify(heap)
+        while heap:
+            merge, i, a, b = heapq.heappop(heap)
+            j = after[i]
+            if parts[i] != a or j >= n or parts[j] != b:
+                continue
+            parts[i], parts[j], after[i] = merge, -1, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for x, y in ((before[i], i), (i, after[i])):
+                if x >= 0 and y < n and (m := self.merged.get(parts[x] << 32 | parts[y])):
+                    heapq.heappush(heap, (m, x, parts[x], parts[y]))
+        return [t for t in parts if t >= 0]
+
+    def exact_together(self, words: list[bytes]) -> list[list[int]]:
+        """``exact`` for many short words, whose next merges are done at once."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        parts, owner = np.frombuffer(b"".join(words), np.uint8).astype(np.int64), np.repeat(np.arange(len(words)), size)
+        done = [(owner[:0], parts[:0])]
+        none = np.int64(1) << 40
         while len(parts) > 1:
-            ranks = [self.merged.get(x << 32 | y, 1 << 40) for x, y in zip(parts, parts[1:], strict=False)]
-            best = min(ranks)
-            if best == 1 << 40:
-                break
-            out, at = [], 0
-            while at < len(parts):
-                if at < len(ranks) and ranks[at] == best:
-                    out.append(best)
-                    at += 2
-                else:
-                    out.append(parts[at])
-                    at += 1
-            parts = out
-        return parts
+            key = parts[:-1] << 32 | parts[1:]
+            place = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+            merge = np.where((self.pair_keys[place] == key) & (owner[:-1] == owner[1:]), self.pair_numbers[place], none)
+            merge = np.append(merge, none)
+            begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            length = np.diff(np.append(begin, len(parts)))
+            least = np.repeat(np.minimum.reduceat(merge, begin), length)
+            final = least == none
+            done.append((owner[final], parts[final]))
+            chosen = (merge == least) & ~final
+            # of pairs that overlap, every other one is merged, from the left
+            at = np.arange(len(parts))
+            run = np.maximum.accumulate(np.where(chosen & ~np.append(False, chosen[:-1]), at, 0))
+            chosen &= (at - run) % 2 == 0
+            keep = ~final & ~np.append(False, chosen[:-1])
+            parts, owner = np.where(chosen, merge, parts)[keep], owner[keep]
+        done.append((owner, parts))
+        owner, parts = (np.concatenate(x) for x in zip(*done, strict=True))
+        order = np.argsort(owner, kind="stable")
+        flat, bounds = parts[order].tolist(), np.searchsorted(owner[order], np.arange(len(words) + 1)).tolist()
+        return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Token numbers of each word: guessed, verified together, repaired where needed."""
@@ -131,8 +164,13 @@ class Vocabulary:
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, where = np.unique(flat[inner] << 32 | flat[inner + 1], return_inverse=True)
         good = self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
-        for word in np.unique(owner[inner[~good[where]]]):
-            guesses[word] = self.exact(words[word])
+        failed = np.unique(owner[inner[~good[where]]]).tolist()
+        short = [w for w in failed if len(words[w]) <= LONG_WORD]
+        for word, tokens in zip(short, self.exact_together([words[w] for w in short]), strict=True):
+            guesses[word] = tokens
+        for word in failed:
+            if len(words[word]) > LONG_WORD:
+                guesses[word] = self.exact(words[word])
         return guesses
 
 
@@ -182,6 +220,12 @@ class Encoder:
         return ids, np.concatenate([[0], stop])[np.concatenate([[0], np.cumsum(count)])]
 
 
+@functools.lru_cache(maxsize=2)
+def _encoder(description: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return Encoder(Vocabulary(description))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", output: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text.
 
@@ -197,7 +241,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", outpu
     schema = docs.select(*names).schema.add(output, ArrayType(IntegerType()))
 
     def encode(batches):
-        encoder = Encoder(Vocabulary(shared.value))
+        encoder = _encoder(shared.value)
         for batch in batches:
             for part in chunks(batch, text_col):
                 ids, first = encoder.encode(part.column(text_col).to_pylist())
@@ -219,7 +263,7 @@ def decode_ids(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", outpu
     names = [c for c in df.columns if c != output]
 
     def decode(batches):
-        known = Vocabulary(shared.value).bytes_of
+        known = _encoder(shared.value).vocabulary.bytes_of
         size = max(known) + 2
         tokens = [known.get(i, b"") for i in range(size)]
         length = np.fromiter(map(len, tokens), np.int64, size)
