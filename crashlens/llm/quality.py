@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,11 +85,13 @@ def _pooled(counts: Forms, texts: int, vectors: np.ndarray) -> np.ndarray:
     """Mean word vector of each text; zeros for one without words."""
     total = np.zeros((texts, vectors.shape[1]))
     first = np.searchsorted(counts.text, np.arange(texts + 1))
-    weighted = vectors[counts.form] * counts.count[:, None]
     some = np.flatnonzero(np.diff(first))
-    if len(some):
-        total[some] = np.add.reduceat(weighted, first[some])
-        total[some] /= np.add.reduceat(counts.count, first[some])[:, None]
+    for at in range(0, len(some), 1024):
+        own = some[at : at + 1024]
+        rows = slice(first[own[0]], first[own[-1] + 1])
+        begin, n = first[own] - first[own[0]], counts.count[rows]
+        total[own] = np.add.reduceat(vectors[counts.form[rows]] * n[:, None], begin)
+        total[own] /= np.add.reduceat(n, begin)[:, None]
     return total
 
 
@@ -178,29 +181,28 @@ def fit_quality_model(
                 yield pa.RecordBatch.from_pylist(out, _FEATURES)
 
     keyed = sample.select(F.xxhash64(id_col, "text").alias("id"), "text", "quality")
-    found = keyed.mapInArrow(features, "id long, quality int, forms array<long>, counts array<long>").toArrow().to_pylist()
+    found = keyed.mapInArrow(features, "id long, quality int, forms array<long>, counts array<long>").toArrow()
     rng = np.random.default_rng(seed)
     index = rng.choice([-1.0, 0.0, 1.0], (FORMS, WIDTH), p=[0.1, 0.8, 0.1])
     context, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
-    for row in found:
-        if row["quality"] < 0:
-            pair, n = np.array(row["forms"], np.int64), np.array(row["counts"], float)
-            for a, b in ((pair // FORMS, pair % FORMS), (pair % FORMS, pair // FORMS)):
-                np.add.at(context, a, index[b] * n[:, None])
-                np.add.at(seen, a, n)
+    of_pairs = pc.less(found["quality"], 0)
+    pairs = found.filter(of_pairs)
+    pair, n = (pairs[c].combine_chunks().flatten().to_numpy() for c in ("forms", "counts"))
+    pair, place = np.unique(pair, return_inverse=True)
+    n = np.bincount(place, n, len(pair))
+    for a, b in ((pair // FORMS, pair % FORMS), (pair % FORMS, pair // FORMS)):
+        np.add.at(context, a, index[b] * n[:, None])
+        np.add.at(seen, a, n)
     # a form's own random vector keeps forms apart that stand in equal company
     vectors = index + context / np.maximum(seen, 1)[:, None]
-    rows_of = sorted((r for r in found if r["quality"] >= 0), key=lambda r: r["id"])
+    labelled = found.filter(pc.invert(of_pairs)).sort_by("id")
     zero = np.zeros(WIDTH)
-    if not rows_of:
+    if not labelled.num_rows:
         return QualityModel(vectors, zero, zero + 1, np.zeros((WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
-    size = [len(r["forms"]) for r in rows_of]
-    counts = Forms(
-        np.repeat(np.arange(len(rows_of)), size),
-        np.array([f for r in rows_of for f in r["forms"]], np.int64),
-        np.array([c for r in rows_of for c in r["counts"]], np.int64),
-    )
-    x, y = _pooled(counts, len(rows_of), vectors), np.array([r["quality"] for r in rows_of], float)
+    forms, times = (labelled[c].combine_chunks() for c in ("forms", "counts"))
+    text = np.repeat(np.arange(len(forms)), pc.list_value_length(forms).to_numpy())
+    counts = Forms(text, forms.flatten().to_numpy(), times.flatten().to_numpy())
+    x, y = _pooled(counts, len(forms), vectors), labelled["quality"].to_numpy().astype(float)
     centre, scale = x.mean(0), x.std(0) + 0.01
     x = (x - centre) / scale
     aside = np.arange(len(x)) % 5 == 4

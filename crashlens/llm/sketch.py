@@ -10,6 +10,7 @@ caller work but never loses a repeated code.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,10 +32,23 @@ def _cells(codes: np.ndarray, row: int, log2_width: int) -> np.ndarray:
 
 
 class Sketch:
-    """Merged ranks of counts: 0 for codes seen once, up to 3 for very common ones."""
+    """Merged ranks of counts: 0 for codes seen once, up to 3 for very common ones.
 
-    def __init__(self, rows: list[np.ndarray], log2_width: int, added: int):
-        self.rows, self.log2_width, self.added = rows, log2_width, added
+    The driver only holds and sends the compressed segments; a task unpacks them.
+    """
+
+    def __init__(self, segments: dict[int, bytes], depth: int, log2_width: int, added: int):
+        self.segments, self.depth, self.log2_width, self.added = segments, depth, log2_width, added
+
+    @functools.cached_property
+    def rows(self) -> list[np.ndarray]:
+        size = (1 << self.log2_width) // SEGMENTS // 4
+        rows = [np.zeros(SEGMENTS * size, np.uint8) for _ in range(self.depth)]
+        for key, packed in self.segments.items():
+            row, segment = divmod(key, SEGMENTS)
+            raw = pa.decompress(packed, size, codec="zstd", asbytes=True)
+            rows[row][segment * size : (segment + 1) * size] = np.frombuffer(raw, np.uint8)
+        return rows
 
     def rank(self, codes: np.ndarray) -> np.ndarray:
         """Upper bound of the count rank of each code."""
@@ -74,8 +88,8 @@ def build_sketch(
 ) -> Sketch:
     """Sketch of all codes that ``codes_of`` finds in the batches of ``df``.
 
-    The result takes ``depth * 2 ** log2_width / 4`` bytes on the driver and in
-    each task that uses its broadcast.
+    Unpacked, the result takes ``depth * 2 ** log2_width / 4`` bytes in each task
+    that uses its broadcast; the driver holds less.
     """
 
     def partial(batches):
@@ -107,15 +121,11 @@ def build_sketch(
         for key, total in sums.items():
             rank = np.searchsorted(RANKS, total, "right").astype(np.uint8).reshape(-1, 4)
             packed = rank[:, 0] | rank[:, 1] << 2 | rank[:, 2] << 4 | rank[:, 3] << 6
-            row = {"segment": key, "cells": packed.tobytes(), "size": width, "added": added[key]}
+            row = {"segment": key, "cells": pa.compress(packed.tobytes(), codec="zstd", asbytes=True), "size": width, "added": added[key]}
             yield pa.RecordBatch.from_pylist([row], _PARTS)
 
     parts = df.mapInArrow(partial, "segment int, cells binary, size long, added long")
     merged = parts.repartition(SEGMENTS, "segment").mapInArrow(merge, parts.schema)
-    rows = [np.zeros((1 << log2_width) // 4, np.uint8) for _ in range(depth)]
-    added = 0
-    for part in merged.collect():
-        row, segment = divmod(part["segment"], SEGMENTS)
-        rows[row][segment * width // 4 : (segment + 1) * width // 4] = np.frombuffer(part["cells"], np.uint8)
-        added += part["added"]
-    return Sketch(rows, log2_width, added)
+    found = merged.select("segment", "cells", "added").toArrow()
+    segments = {key: cells for key, cells in zip(found["segment"].to_pylist(), found["cells"].to_pylist(), strict=True)}
+    return Sketch(segments, depth, log2_width, sum(found["added"].to_pylist()))
