@@ -39,8 +39,8 @@ def ingest_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current version of every crash whose date and time are valid; quarantine the rest.
 
     The current version is chosen before validation, so an older valid
-    version never replaces a bad current one. Outputs (overwritten on rerun,
-    so reruns give the same tables): ``current`` and ``quarantine``
+    version never replaces a bad current one. Outputs (in a new folder for
+    each run): ``current`` and ``quarantine``
     (collision_id, crash_date, crash_time, reason) under the shared folder.
     """
     out = output_dir(spark, "ingest_crash_reports", data_dir)

@@ -50,20 +50,23 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{_CHECKPOINT_KEY} is not set; point it at a shared folder before running jobs that write"
             )
         root = tempfile.mkdtemp(prefix="crashlens-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stage_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """The folder that holds all builds of ``job`` over ``inputs`` under the shared root."""
+    digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/crashlens/{job}/{digest}"
+
+
 def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for ``job`` over ``inputs`` under the shared root.
+    """A new output folder for one run of ``job`` over ``inputs``.
 
-    The same job over the same inputs always gets the same folder, so a rerun
-    overwrites its own previous output and the result is idempotent.
+    A rerun writes elsewhere, so tables read from an earlier run stay whole.
     """
-    digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/crashlens/{job}/{digest}"
+    return f"{stage_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

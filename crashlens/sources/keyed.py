@@ -61,6 +61,15 @@ class KeyedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
 
+    def before(self, batch_id: str) -> DataFrame:
+        """The table as it was before ``batch_id``, whether or not that is committed by now."""
+        p, fs = self._fs(f"{self.root}/_commits")
+        commits = dict(reversed(st.getPath().getName().split("-", 1)) for st in fs.listStatus(p))
+        versions = self.committed_versions()
+        if batch_id in commits:
+            versions = [v for v in versions if v < int(commits[batch_id])]
+        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
+
     def replace(self, table: DataFrame, batch_id: str) -> None:
         """Commit ``table`` as the next version as it is."""
         version = self.committed_versions()[-1] + 1

@@ -9,7 +9,9 @@ downstream plans stay small.
 A stage's folder is named by the job, its parameters, a fingerprint of the
 input files (path, size, modification time) and a hash of this package's
 source, so a changed feed or changed code gets a new folder, and an unchanged
-one reuses the table already written.
+one reuses the table already written. Every build goes to a folder of its own
+and counts once Spark has marked it complete: a rebuild neither disturbs readers
+of an earlier build nor loses it if it fails.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.session import output_dir
+from crashlens.session import stage_dir
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -59,9 +62,12 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:16]
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    p, fs = _hadoop_fs(spark, f"{folder}/_SUCCESS")
-    return bool(fs.exists(p))
+def _latest_build(spark: SparkSession, folder: str) -> str | None:
+    """The newest build in ``folder`` that was written to its end."""
+    found, fs = _hadoop_fs(spark, f"{folder}/build-*/_SUCCESS")
+    done = fs.globStatus(found) or []
+    newest = max(done, key=lambda s: (s.getModificationTime(), s.getPath().toString()), default=None)
+    return newest.getPath().getParent().toString() if newest else None
 
 
 def published_table(
@@ -74,10 +80,12 @@ def published_table(
     rebuild: bool = False,
 ) -> DataFrame:
     """The stage table of ``job`` over ``inputs``, built with ``build()`` unless already written."""
-    folder = output_dir(spark, job, *inputs, *params, input_fingerprint(spark, inputs), code_fingerprint())
-    if rebuild or not _complete(spark, folder):
-        writer = build().write.mode("overwrite")
+    folder = stage_dir(spark, job, *inputs, *params, input_fingerprint(spark, inputs), code_fingerprint())
+    built = None if rebuild else _latest_build(spark, folder)
+    if built is None:
+        built = f"{folder}/build-{uuid.uuid4().hex[:12]}"
+        writer = build().write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-    return spark.read.parquet(folder)
+        writer.parquet(built)
+    return spark.read.parquet(built)

@@ -179,7 +179,7 @@ def run_reconciliation(spark: SparkSession, crash_landing: str, person_landing:
         tag = f"epoch{epoch}"
         if tag in status.committed_batches():
             return
-        before = persons.read().select("unique_id", F.col("collision_id").alias("_old"))
+        before = persons.before(tag).select("unique_id", F.col("collision_id").alias("_old"))
         c_rows = batch.filter(F.col("_source") == "crash").select("c.*")
         p_rows = batch.filter(F.col("_source") == "person").select("p.*")
         if tag not in crashes.committed_batches():

@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ def spark():
     from crashlens.session import local_session
 
     session = local_session("crashlens-tests", cores="4", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="crashlens-test-ckpt-"))
     yield session
 
 
