@@ -17,6 +17,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -276,7 +277,7 @@ def decode_ids(df: DataFrame, vocabulary: str, ids_col: str = "token_ids", outpu
                 ids = np.where((ids < 0) | (ids >= size), size - 1, ids)
                 stop = np.cumsum(length[ids])
                 raw = data[np.arange(int(stop[-1]) if len(stop) else 0) + np.repeat(begin[ids] - stop + length[ids], length[ids])]
-                count = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+                count = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
                 bounds = np.concatenate([[0], stop])[np.concatenate([[0], np.cumsum(count)])]
                 texts = [raw[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 columns = [*(part.column(c) for c in names), pa.array(texts, pa.string())]

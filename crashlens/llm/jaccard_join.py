@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def _prints(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _lists(values: pa.Array, first: np.ndarray, empty_is_null: bool) -> pa.Array:
     lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)
-    return pa.compute.if_else(pa.array(np.diff(first) > 0), lists, None) if empty_is_null else lists
+    return pc.if_else(pa.array(np.diff(first) > 0), lists, None) if empty_is_null else lists
 
 
 _SETS_DDL = "doc long, size long, print long, weight int, codes array<long>, rare array<long>, indexed array<boolean>"
@@ -85,7 +86,7 @@ def _similar(threshold: int):
 
 def _columns(sets: pa.Table, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = sets[f"{prefix}codes"].combine_chunks()
-    size = pa.compute.list_value_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
+    size = pc.list_value_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
     return codes.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]), sets[f"{prefix}root"].to_numpy()
 
 
