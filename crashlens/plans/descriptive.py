@@ -49,6 +49,17 @@ def borough_casualty_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crash_casualty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons injured and killed over all crashes, per road user and as reported in total."""
+    users = {"Pedestrian": "pedestrians", "Cyclist": "cyclist", "Motorist": "motorist", "All": "persons"}
+    sums = current_crashes(spark, data_dir).agg(*[_zero_sum(c).alias(c) for c in COUNTERS])
+    rows = [
+        F.struct(F.lit(user).alias("road_user"), *[F.col(f"number_of_{c}_{o}").alias(o) for o in ("injured", "killed")])
+        for user, c in users.items()
+    ]
+    return sums.select(F.inline(F.array(*rows)))
+
+
 def _top_factor_values(df: DataFrame, k: int) -> DataFrame:
     return ranked_counts(df, ["contributing_factor_vehicle_1"], k).select(
         F.col("value").alias("factor"), "rank"
@@ -137,6 +148,16 @@ def injuries_by_top_factors(spark: SparkSession, data_dir: str, k: int = 8) -> D
     )
 
 
+def injury_density_by_weekday(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density of persons injured per crash for each weekday, Monday first."""
+    df = _timed_crashes(spark, data_dir).filter(F.col("number_of_persons_injured").isNotNull())
+    order = F.weekday("crash_datetime") + 1
+    values = df.select(order.alias("weekday_order"), F.col("number_of_persons_injured").cast("double").alias("value"))
+    density = stats.gaussian_kde(stats.value_counts(values, ["weekday_order"]), ["weekday_order"], points)
+    name = F.element_at(F.array(*[F.lit(d) for d in _WEEKDAYS]), F.col("weekday_order"))
+    return density.select(name.alias("weekday"), "weekday_order", "point", "x", "bandwidth", "density")
+
+
 def severity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All crashes, crashes with anyone injured, crashes with anyone killed, with shares."""
     df = current_crashes(spark, data_dir)

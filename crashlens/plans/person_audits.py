@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.text import strip
 from crashlens.operators import stats
 from crashlens.operators.aggregates import crosstab_long, ranked_counts
 from crashlens.operators.profile import round_half_up
@@ -115,6 +116,31 @@ def age_density_by_type(spark: SparkSession, data_dir: str, points: int = 100) -
     return stats.gaussian_kde(counts, ["person_type"], points)
 
 
+def age_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of valid recorded age by person type and by injury outcome."""
+    df = _valid_ages(current_persons(spark, data_dir))
+    groups = F.array(*[F.struct(F.lit(c).alias("grouping"), F.col(c).alias("group_value")) for c in ("person_type", "person_injury")])
+    long = df.select(F.inline(groups), F.col("person_age").cast("double").alias("value")).filter(F.col("group_value").isNotNull())
+    keys = ["grouping", "group_value"]
+    box = stats.box_stats_from_counts(stats.value_counts(long, keys), keys)
+    return box.select(*keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+
+
+def age_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injured and killed persons, and their shares, by ten-year band of recorded age and person type.
+
+    Persons without a valid age form the band 'unknown'.
+    """
+    df = current_persons(spark, data_dir).withColumn("_low", (F.floor(valid_age("person_age") / 10) * 10).cast("int"))
+    band = F.coalesce(F.concat(F.col("_low").cast("string"), F.lit("-"), (F.col("_low") + 9).cast("string")), F.lit("unknown"))
+    counts = df.groupBy(band.alias("age_band"), F.lower(strip("person_type")).alias("person_type")).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count_if(F.col("person_injury") == "Injured").alias("injured"),
+        F.count_if(F.col("person_injury") == "Killed").alias("killed"),
+    )
+    return counts.select("*", *[(F.col(c) / F.col("persons")).alias(f"{c}_share") for c in ("injured", "killed")])
+
+
 def person_label_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled counts: position by sex, emotional status by injury, pedestrian action by injury."""
     df = current_persons(spark, data_dir)

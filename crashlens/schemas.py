@@ -177,3 +177,5 @@ CLEAN_PERSON_COLUMNS = [
     "contributing_factor_2",
     "person_sex",
 ]
+
+AREA_POPULATION = "area_id bigint, borough string, zip_code string, year int, population bigint"

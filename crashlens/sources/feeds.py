@@ -21,14 +21,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    apply_job_options(spark)
     """The raw crash feed, read with its declared schema."""
+    apply_job_options(spark)
     return spark.read.schema(schemas.CRASH_REPORTS).parquet(table_path(data_dir, "crash_reports"))
 
 
 def read_person_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    apply_job_options(spark)
     """The raw person feed, read with its declared schema."""
+    apply_job_options(spark)
     return spark.read.schema(schemas.PERSON_REPORTS).parquet(table_path(data_dir, "person_reports"))
 
 
@@ -42,6 +42,12 @@ def read_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.REPORT_REQUESTS).parquet(table_path(data_dir, "report_requests"))
 
 
+def read_area_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents of each zip code area and year."""
+    apply_job_options(spark)
+    return spark.read.schema(schemas.AREA_POPULATION).parquet(table_path(data_dir, "area_population"))
+
+
 def latest_versions(df: DataFrame, key: str, order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
