@@ -97,8 +97,6 @@ def iqr_fences(counts: DataFrame, groups: list[str], value: str = "value", k: fl
     outside = (v < F.col("lower")) | (v > F.col("upper"))
     return j.groupBy(*groups, "q1", "q3", "iqr", "lower", "upper").agg(
         F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).alias("outliers"),
-        F.array_sort(F.collect_list(F.when(v < F.col("lower"), v))).alias("_low"),
-        F.array_sort(F.collect_list(F.when(v > F.col("upper"), v))).alias("_high"),
     )
 
 

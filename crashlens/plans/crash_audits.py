@@ -135,7 +135,11 @@ def location_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rounded points where crashes disagree on borough or zip, ranked by crash count per column."""
+    """Rounded points where crashes disagree on borough or zip, ranked by crash count per column.
+
+    Points are ranked within bands of equal crash count and near latitude; a band's
+    start is the number of points in the bands before it. So no task ranks them all.
+    """
     groups = location_groups(spark, data_dir)
     long = groups.select(
         "lat5",
@@ -149,8 +153,13 @@ def location_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("e"),
     ).select("e.column_name", "lat5", "lon5", "crashes", "e.values")
     conflicts = long.filter(F.size("values") > 1)
-    w = Window.partitionBy("column_name").orderBy(F.col("crashes").desc(), "lat5", "lon5")
-    return conflicts.withColumn("rank", F.row_number().over(w).cast("int"))
+    band = ["column_name", "crashes", "_band"]
+    banded = conflicts.withColumn("_band", F.floor(F.col("lat5") * 100))
+    earlier = Window.partitionBy("column_name").orderBy(F.col("crashes").desc(), "_band").rowsBetween(Window.unboundedPreceding, -1)
+    starts = banded.groupBy(*band).agg(F.count(F.lit(1)).alias("_n")).select(*band, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*band).orderBy("lat5", "lon5"))
+    ranked = banded.withColumn("_place", place).join(starts, band)
+    return ranked.select(*conflicts.columns, (F.col("_start") + F.col("_place")).cast("int").alias("rank"))
 
 
 def location_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,18 +190,17 @@ def vehicles_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("vehicles", "crashes", F.try_divide(F.col("crashes") * 100.0, F.col("_all")).alias("pct"))
 
 
-def _categories(c: str):
-    return (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).cast("long")
-
-
 def factor_recode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct categories per factor slot (null counts as one) before and after standardizing."""
+    """Distinct categories per factor slot (null counts as one) before and after standardizing.
+
+    Only the distinct values of each slot are standardized and counted.
+    """
     df = current_crashes(spark, data_dir)
-    raw = df.select(*CRASH_FACTORS, *[F.col(c).alias(f"b_{c}") for c in CRASH_FACTORS])
-    both = recode.standardize_factors(raw)
-    row = both.agg(
-        *[_categories(f"b_{c}").alias(f"before__{i}") for i, c in enumerate(CRASH_FACTORS)],
-        *[_categories(c).alias(f"after__{i}") for i, c in enumerate(CRASH_FACTORS)],
+    slots = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(c).alias("after")) for i, c in enumerate(CRASH_FACTORS)])
+    values = recode.standardize_factors(df.select(F.inline(slots)).distinct(), ["after"])
+    row = values.agg(
+        *[F.count_if(F.col("slot") == i).alias(f"before__{i}") for i in range(len(CRASH_FACTORS))],
+        *[F.count_distinct(F.when(F.col("slot") == i, F.struct("after"))).alias(f"after__{i}") for i in range(len(CRASH_FACTORS))],
     )
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"before__{i}").alias("before"), F.col(f"after__{i}").alias("after"))

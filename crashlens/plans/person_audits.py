@@ -51,8 +51,13 @@ def age_iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, shown:
     df = current_persons(spark, data_dir)
     total = df.agg(F.count(F.lit(1)).alias("_all"))
     counts = stats.value_counts(_ages(df).select(F.col("person_age").alias("value")), [])
-    f = stats.iqr_fences(counts, [], k=k).crossJoin(F.broadcast(total))
-    return f.select(
+    fences = stats.iqr_fences(counts, [], k=k)
+    side = F.when(F.col("value") < F.col("lower"), "low").when(F.col("value") > F.col("upper"), "high")
+    outside = counts.crossJoin(F.broadcast(fences.select("lower", "upper"))).select(side.alias("side"), "value").filter("side is not null")
+    place = F.row_number().over(Window.partitionBy("side").orderBy("value"))
+    first = outside.withColumn("_place", place).filter(F.col("_place") <= shown)
+    values = first.agg(*[F.array_sort(F.collect_list(F.when(F.col("side") == s, F.col("value")))).alias(f"{s}_values") for s in ("low", "high")])
+    return fences.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(values)).select(
         "q1",
         "q3",
         "iqr",
@@ -60,8 +65,8 @@ def age_iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, shown:
         "upper",
         F.col("outliers").cast("long").alias("outliers"),
         round_half_up(F.try_divide(F.col("outliers") * 100.0, F.col("_all"))).alias("pct"),
-        F.slice("_low", 1, shown).alias("low_values"),
-        F.slice("_high", 1, shown).alias("high_values"),
+        "low_values",
+        "high_values",
     )
 
 
