@@ -2,42 +2,42 @@
 
 A feed can tie a third of its rows to one key (a bulk-linked crash, a fallback
 coordinate). A plain shuffle join sends all of those rows to one task. The
-join below finds such hot keys with a partial aggregation over the key
-column, then salts them: each row of a hot key gets one of ``SALTS`` salts
-from a hash of its content, and the hot key's partner rows (unique per key,
-so at most ``SALTS`` copies each) are replicated once per salt. One scan and
-one shuffle on (key, salt) then spread a hot key over ``SALTS`` tasks; cold
-keys keep salt 0 and join as usual.
+join below looks for such keys in a sample of the key columns. Without any,
+it is a plain join. Otherwise the rows of a hot key are dealt over as many
+salts as its size asks for, and its one partner row is copied once per salt.
+The sample decides the layout only: every salt of a key meets the partner row,
+so the result is that of the plain join whatever the sample holds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-# A key is hot when it holds more than 1 / HOT_KEY_SHARE of the rows, so there
-# are at most HOT_KEY_SHARE hot keys: the broadcast side is bounded by that
-# many rows of the unique side, whatever the size of the data.
-HOT_KEY_SHARE = 1000
-# Tasks a hot key is spread over.
-SALTS = 32
+# Rows of one key that a task takes without being split.
+PART_ROWS = 100_000
+# Larger tables take larger parts: all keys together are cut into fewer than
+# twice this many, which bounds the hot keys and the copies of partner rows.
+MOST_PARTS = 100_000
+SAMPLED_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, keys: list[str], share: int = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding more than ``1/share`` of the rows of ``df`` (at most ``share`` rows).
+def hot_keys(
+    df: DataFrame, keys: list[str], part_rows: int = PART_ROWS, sampled_share: float = SAMPLED_SHARE
+) -> list[tuple]:
+    """Keys of about ``part_rows`` rows or more, each followed by the number of salts it needs.
 
-    Null keys never join, so they are left out.
+    Null keys never join, so they are left out. At most ``MOST_PARTS`` keys are returned.
     """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    counts = df.filter(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_all_rows"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("_key_rows") * F.lit(share) > F.col("_all_rows"))
-        .select(*keys)
-    )
+    sample = df.select(*keys).dropna().sample(sampled_share, seed=1)
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.filter(F.col("_rows") >= part_rows * sampled_share)
+    large = counts.agg(F.sum("_rows").alias("_all"))
+    part = F.greatest(F.lit(part_rows * sampled_share), F.col("_all") / MOST_PARTS)
+    salts = F.ceil(F.col("_rows") / part).cast("int")
+    found = counts.crossJoin(F.broadcast(large)).select(*keys, salts.alias("_salts")).filter("_salts > 1")
+    return [tuple(r) for r in found.collect()]
 
 
 def join_many_to_one(
@@ -45,21 +45,24 @@ def join_many_to_one(
     one: DataFrame,
     keys: list[str] | str,
     how: str = "inner",
-    share: int = HOT_KEY_SHARE,
-    salts: int = SALTS,
+    part_rows: int = PART_ROWS,
+    sampled_share: float = SAMPLED_SHARE,
 ) -> DataFrame:
     """Join ``many`` (keys may repeat, possibly heavily) to ``one`` (keys unique).
 
-    Supported ``how``: inner, left, left_semi, left_anti. The hot-key table
-    has at most ``share`` rows and is broadcast; rows of ``one`` grow by at
-    most ``share * (salts - 1)`` copies.
+    Supported ``how``: inner, left, left_semi, left_anti. The table of hot keys
+    has at most ``MOST_PARTS`` rows and is broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(many, keys, share).withColumn("_hot", F.lit(True)))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.lit(salts))).otherwise(F.lit(0))
-    salted_many = many.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_one = one.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    found = hot_keys(many, keys, part_rows, sampled_share)
+    if not found:
+        return many.join(one, keys, how)
+    schema = StructType([*(StructField(k, many.schema[k].dataType) for k in keys), StructField("_salts", IntegerType())])
+    hot = F.broadcast(many.sparkSession.createDataFrame(found, schema))
+    salts = F.coalesce("_salts", F.lit(1))
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), salts).cast("int")
+    salted_many = many.join(hot, keys, "left").withColumn("_salt", own).drop("_salts")
+    salted_one = one.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return salted_many.join(salted_one, [*keys, "_salt"], how).drop("_salt")

@@ -97,7 +97,8 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 10, key:
         pairs = blocks.repartition(width, "_ci", "_cj").join(cells.repartition(width, "_ci", "_cj"), ["_ci", "_cj"])
         pairs = pairs.withColumn("dist_km", F.round(haversine_km("t_lat", "t_lon", "lat", "lon"), 9))
         w = Window.partitionBy("t_lat", "t_lon").orderBy("dist_km", key)
-        ranked = pairs.repartition(width, "t_lat", "t_lon").withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        # Each task cuts its pairs to k per target before the only shuffle after the join.
+        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         ranked = _written(ranked.select("t_lat", "t_lon", "rank", "dist_km", key, *payload), "knn_round")
         per_target = ranked.groupBy("t_lat", "t_lon").agg(F.count(F.lit(1)).alias("_found"), F.max("dist_km").alias("_kth"))
         final = per_target.filter(

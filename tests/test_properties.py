@@ -1,6 +1,7 @@
 """Invariants of the jobs on the shared test tables: brute-force equality, accounting and repeatability."""
 
 import math
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -140,9 +141,10 @@ def test_hot_key_join_equals_plain_join(spark):
     # Made-up rows: key 1 holds most of the many side, key 4 has no partner.
     many = spark.createDataFrame([(1, i) for i in range(3000)] + [(k, i) for k in (2, 3, 4) for i in range(3)] + [(None, 0)], "k int, v int")
     one = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (5, "e")], "k int, label string")
-    assert [r.k for r in hot_keys(many, ["k"]).collect()] == [1]
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        got = rows_of(join_many_to_one(many, one, "k", how))
+    assert hot_keys(many, ["k"], part_rows=500, sampled_share=1.0) == [(1, 6)]
+    assert hot_keys(many, ["k"]) == []
+    for how, part_rows in product(("inner", "left", "left_semi", "left_anti"), (500, 100_000)):
+        got = rows_of(join_many_to_one(many, one, "k", how, part_rows, sampled_share=1.0))
         want = rows_of(many.join(one, "k", how))
         assert got == want, how
 
