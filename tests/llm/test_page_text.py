@@ -41,6 +41,21 @@ def test_slots_without_declared_article(spark):
     assert texts(spark, rows) == want
 
 
+def test_names_only_propose_furniture(spark):
+    story = " ".join(f"s{k}" for k in range(60))
+    bodies = [
+        (f'<article class="post category-social-media"><p>{story}</p></article>', story),
+        (f'<div class="content with-sidebar"><p>{story}</p></div><div class="sidebar">Our offers</div>', story),
+        (f'<div class="content sidebar-right"><p>{story}</p></div>', story),
+        (f'<form id="page"><p>{story}</p></form>', story),
+        (f'<article><p>{story}</p><section id="related-work"><p>Others did it.</p></section><div class="share-buttons">Tell all</div></article>', f"{story} Others did it."),
+        (f'<article><p>{story}</p></article><div class="related"><article>A teaser</article></div>', story),
+        (f'<div class="ad">{story}</div><article>Short news</article>', "Short news"),
+    ]
+    rows = [(i, f"http://e{i}.example/", page(i, body)) for i, (body, _) in enumerate(bodies)]
+    assert texts(spark, rows) == {i: want for i, (_, want) in enumerate(bodies)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "plain &am text\n here"), (4, "http://c.example", "<p>one<p>two <i>th</i>ree"), (4, "http://c.example", "<p>one<p>two <i>th</i>ree")]
     rows += [(5, "http://d.example", '<a title="unclosed>text<p>more'), (6, "http://d.example", "<a " * 50_000)]
