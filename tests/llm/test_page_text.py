@@ -56,6 +56,18 @@ def test_names_only_propose_furniture(spark):
     assert texts(spark, rows) == {i: want for i, (_, want) in enumerate(bodies)}
 
 
+def test_copies_and_like_openings_are_no_template(spark):
+    rows, want = [], {}
+    opening = " ".join(f"o{k}" for k in range(150))
+    for i in range(16):
+        n = max(i, 8)
+        parts = [f"{opening} first{n}", f"{opening} second{n}", f"third{n}"]
+        body = '<div class="top">Welcome to our site</div><div class="body">' + "".join(f"<p>{p}</p>" for p in parts) + "</div>"
+        rows.append((i, f"http://f.example/{i}", page(i, body)))
+        want[i] = " ".join(parts)
+    assert texts(spark, rows) == want
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "plain &am text\n here"), (4, "http://c.example", "<p>one<p>two <i>th</i>ree"), (4, "http://c.example", "<p>one<p>two <i>th</i>ree")]
     rows += [(5, "http://d.example", '<a title="unclosed>text<p>more'), (6, "http://d.example", "<a " * 50_000)]
