@@ -68,6 +68,18 @@ def test_copies_and_like_openings_are_no_template(spark):
     assert texts(spark, rows) == want
 
 
+def test_text_beside_the_usual_place_stays(spark):
+    rows, want = [], {}
+    for i in range(12):
+        story, rest = (" ".join(f"{x}{i}x{k}" for k in range(40)) for x in "sr")
+        body = f"<article><p>{story}</p></article><section><p>{rest}</p></section>"
+        if i == 7:
+            body = f'<article></article><div class="special"><p>{story}</p><p>{rest}</p></div>'
+        rows.append((i, f"http://g.example/{i}", page(i, body)))
+        want[i] = f"{story} {rest}"
+    assert texts(spark, rows) == want
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, None, ""), (3, "x", "plain &am text\n here"), (4, "http://c.example", "<p>one<p>two <i>th</i>ree"), (4, "http://c.example", "<p>one<p>two <i>th</i>ree")]
     rows += [(5, "http://d.example", '<a title="unclosed>text<p>more'), (6, "http://d.example", "<a " * 50_000)]
