@@ -96,6 +96,9 @@ RULES = [
     (("cc-zero",), "CC0-1.0"),
 ]
 
+#: The holder's name in the endorsement sentence, which may itself hold marks and line breaks.
+_HOLDER = r"(?i)(\bneither[\s#*/]+the[\s#*/]+names?[\s#*/]+of[\s#*/]+)(?:(?!\bnor\b)[\s\S]){1,300}?([\s#*/]+nor[\s#*/]+the[\s#*/]+names[\s#*/]+of\b)"
+
 # a sentence ends at a mark before white space, unless the mark belongs to an abbreviated version
 _MARK = r"(?<=[.!?:;])(?<!\bv\.)\s+"
 
@@ -122,6 +125,7 @@ def normalised(sentence: str) -> str:
 
 def _pieces(sentence: str) -> list[str]:
     """A known sentence as the splitting of a text leaves it."""
+    sentence = re.sub(_HOLDER, r"\1the copyright holder\2", sentence)
     return [p for p in map(normalised, re.split(_MARK, sentence)) if re.search("[a-z]", p)]
 
 
@@ -133,7 +137,7 @@ def scan_licences(
     Adds ``licences`` (distinct, sorted), ``licence_sentences`` (identifiers of
     all known sentences, in order) and ``unruled_sentences`` (those in no
     matching rule, which point at a shortened or altered licence), replacing
-    columns of those names. ``sentences`` and ``rules`` replace the built-in
+    columns of those names. The endorsement sentence is known with any holder's name. ``sentences`` and ``rules`` replace the built-in
     tables. Null and empty texts have no sentences; rows are read one by one.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
@@ -142,7 +146,7 @@ def scan_licences(
     names = {key: [key if i == 0 else f"{key}+{i}" for i in range(len(p))] for key, p in pieces.items()}
     known = {text: name for key, own in pieces.items() for text, name in zip(own, names[key], strict=True)}
     lookup = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text = F.regexp_replace(F.coalesce(F.col(text_col).cast("string"), F.lit("")), _HOLDER, "$1the copyright holder$2")
     found = F.transform(_split(text, _ends(sentences)), lambda s: F.coalesce(F.try_element_at(lookup, s), F.lit("|")))
     licence_of = {" ".join(n for key in rule for n in names[key]): licence for rule, licence in rules}
     longest_first = sorted(licence_of, key=lambda r: (-r.count(" "), -len(r), r))

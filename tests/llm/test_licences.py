@@ -26,3 +26,13 @@ def test_rules_and_order(spark):
     for r, (doc, _, licences, left) in zip(got, rows, strict=True):
         assert (r.doc_id, r.licences, len(r.unruled_sentences)) == (doc, licences, left), doc
     assert scan_licences(df.limit(0)).count() == 0
+
+
+def test_endorsement_with_a_filled_in_name(spark):
+    bsd = [SENTENCES[k] for k in ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorse")]
+    names = ["Google Inc.", "the University of California, Berkeley", "Foo v. Bar: Sons; Ltd.\n#  and Co.", "<organization>", "copyright holder"]
+    texts = [" ".join(bsd).replace("the copyright holder", name) for name in names]
+    texts.append(texts[0].replace("name of Google Inc. nor", "name of\n * Google Inc.\n * nor"))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scan_licences(df).collect():
+        assert (r.licences, r.unruled_sentences) == (["BSD-3-Clause"], []), r.text
