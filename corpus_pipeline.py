@@ -26,9 +26,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of every group of near copies, and all documents without copies."""
-    groups = similar_components(docs.select("doc_id", "text"))
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near copies, that of smallest id, and all documents without copies.
+
+    Rows are told apart by a number of their own, as ids may repeat or be null; a
+    null id counts as larger than all others.
+    """
+    # written once, as a number is only the row's own while the table is not read anew
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = similar_components(rows.select("_row", "text"), id_col="_row").filter("n_shingles > 0")
+    members = rows.select("_row", "doc_id").join(groups.select("_row", "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    copies = members.join(members.groupBy("component_id").agg(first.alias("_first")), "component_id").filter("_row <> _first")
+    return rows.join(copies.select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
