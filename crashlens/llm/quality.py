@@ -1,12 +1,14 @@
 """Quality scores from random-indexing word vectors and a small network.
 
-A word is reduced to its form: the kinds of characters it is made of, and how
-far back in the text the same word stood last. Forms are few, so words never
-seen in training have vectors too, in any language. By random indexing, each
-form has a fixed sparse random vector, and a form's word vector is the mean of
-the random vectors of its neighbours. A document is the mean of its words'
-vectors. A network of two layers turns it into a probability, whose temperature
-is set on rows that the weights were not fitted to.
+By random indexing, each word has a fixed sparse random vector, made from its
+hash, and its word vector adds the mean of the random vectors of its neighbours
+in the training texts. A document is the mean of its words' vectors.
+
+The forms of its words are pooled in the same way and stand beside them. A form
+is the kinds of characters that a word is made of, and how far back in the text
+the same word stood last. Forms are few, so words never seen in training say
+something too, in any language. A network of two layers turns both into a
+probability, whose temperature is set on rows that the weights were not fitted to.
 """
 
 from __future__ import annotations
@@ -19,12 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import WHITESPACE, byte_table, chunks, mixed, split_words
+from crashlens.llm.components import stored
+from crashlens.llm.words import NOT_ALPHANUMERIC, WHITESPACE, byte_table, chunks, mixed, split_words
 
 #: Labelled documents that a model is fitted on, at most.
 TRAINING_ROWS = 20_000
 FORMS = 1 << 12
 WIDTH = 96
+#: Rows of the table of words' neighbours; rare words may share one, their own random vectors stay apart.
+COMPANY = 1 << 16
+#: Tasks that fill such a table, and parts in which the tables are added up.
+_TABLES, _PARTS = 8, 16
 _U64 = np.uint64
 _DISTANCES = np.array([1, 2, 4, 9, 33])
 
@@ -75,10 +82,10 @@ class Forms(NamedTuple):
     count: np.ndarray
 
 
-def _form_counts(forms: np.ndarray, first: np.ndarray) -> Forms:
+def _form_counts(forms: np.ndarray, first: np.ndarray, kinds: int = FORMS) -> Forms:
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    keys, count = np.unique(text * FORMS + forms, return_counts=True)
-    return Forms(keys // FORMS, keys % FORMS, count)
+    keys, count = np.unique(text * kinds + forms, return_counts=True)
+    return Forms(keys // kinds, keys % kinds, count)
 
 
 def _pooled(counts: Forms, texts: int, vectors: np.ndarray) -> np.ndarray:
@@ -95,10 +102,67 @@ def _pooled(counts: Forms, texts: int, vectors: np.ndarray) -> np.ndarray:
     return total
 
 
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every word, without case and punctuation, and where each text's words begin."""
+    words = split_words(texts, byte_table(NOT_ALPHANUMERIC))
+    return words.codes, words.first
+
+
+def _random_vectors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs of the four entries of each word's random vector."""
+    bits = (mixed(codes)[:, None] >> (np.arange(4, dtype=np.uint64) * _U64(16))).astype(np.int64) & 0xFFFF
+    return (bits >> 1) % WIDTH, (bits & 1) * 2.0 - 1
+
+
+def _add_company(table: np.ndarray, codes: np.ndarray, first: np.ndarray) -> None:
+    """Add the random vectors of each word's neighbours to its row, and their number to the last column."""
+    place, sign = _random_vectors(codes)
+    row = (codes % _U64(COMPANY)).astype(np.int64) * table.shape[1]
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    left = np.flatnonzero(text[1:] == text[:-1])
+    for own, other in ((left, left + 1), (left + 1, left)):
+        np.add.at(table.reshape(-1), (row[own][:, None] + place[other]).ravel(), sign[other].ravel().astype(table.dtype))
+        np.add.at(table.reshape(-1), row[own] + WIDTH, table.dtype.type(1))
+
+
+def _pooled_words(texts: pa.Array, company: np.ndarray) -> np.ndarray:
+    """Mean word vector of each text."""
+    codes, first = _word_codes(texts)
+    n = len(first) - 1
+    place, sign = _random_vectors(codes)
+    at = np.repeat(np.arange(n), np.diff(first))[:, None] * WIDTH + place
+    own = np.bincount(at.ravel(), sign.ravel(), n * WIDTH).reshape(n, WIDTH) / np.maximum(np.diff(first), 1)[:, None]
+    return own + _pooled(_form_counts((codes % _U64(COMPANY)).astype(np.int64), first, COMPANY), n, company)
+
+
+def _company(texts: DataFrame) -> np.ndarray:
+    """Mean random vector of the neighbours of the words of each row, over all of ``texts``."""
+
+    def fill(batches):
+        table = np.zeros((COMPANY, WIDTH + 1), np.float32)
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                _add_company(table, *_word_codes(part.column("text")))
+        bodies = [x.tobytes() for x in np.split(table, _PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(bodies, pa.binary())], names=["part", "body"])
+
+    def add_up(tables: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(float) for x in tables["body"])
+        return pa.table({"part": tables["part"][:1], "body": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    ddl = "part int, body binary"
+    found = texts.select("text").mapInArrow(fill, ddl).groupBy("part").applyInArrow(add_up, ddl).toArrow().sort_by("part")
+    if not found.num_rows:
+        return np.zeros((COMPANY, WIDTH), np.float32)
+    table = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in found["body"]]).reshape(COMPANY, WIDTH + 1)
+    return table[:, :WIDTH] / np.maximum(table[:, WIDTH:], 1)
+
+
 class QualityModel(NamedTuple):
-    """Word vectors, network weights and temperature."""
+    """Vectors of forms, neighbours of words, network weights and temperature."""
 
     vectors: np.ndarray
+    company: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     hidden: np.ndarray
@@ -113,7 +177,7 @@ class QualityModel(NamedTuple):
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         forms, first = word_forms(texts)
-        pooled = _pooled(_form_counts(forms, first), len(first) - 1, self.vectors)
+        pooled = np.hstack([_pooled(_form_counts(forms, first), len(first) - 1, self.vectors), _pooled_words(texts, self.company)])
         return 1 / (1 + np.exp(-np.clip(self.logits(pooled) / self.temperature, -30, 30)))
 
 
@@ -173,15 +237,19 @@ def fit_quality_model(
                 pairs, n = np.unique((forms[:-1] * FORMS + forms[1:])[np.diff(np.repeat(np.arange(len(first) - 1), np.diff(first))) == 0], return_counts=True)
                 quality = part.column("quality").to_pylist()
                 ids = part.column("id").to_pylist()
+                words = _pooled_words(part.column("text"), shared.value).tolist()
                 out = [
-                    {"id": ids[i], "quality": quality[i], "forms": counts.form[a:b].tolist(), "counts": counts.count[a:b].tolist()}
+                    {"id": ids[i], "quality": quality[i], "forms": counts.form[a:b].tolist(), "counts": counts.count[a:b].tolist(), "words": words[i]}
                     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))
                 ]
-                out.append({"id": None, "quality": -1, "forms": pairs.tolist(), "counts": n.tolist()})
+                out.append({"id": None, "quality": -1, "forms": pairs.tolist(), "counts": n.tolist(), "words": []})
                 yield pa.RecordBatch.from_pylist(out, _FEATURES)
 
-    keyed = sample.select(F.xxhash64(id_col, "text").alias("id"), "text", "quality")
-    found = keyed.mapInArrow(features, "id long, quality int, forms array<long>, counts array<long>").toArrow()
+    keyed = stored(sample.select(F.xxhash64(id_col, "text").alias("id"), "text", "quality"), "quality_sample").coalesce(_TABLES)
+    company = _company(keyed)
+    shared = docs.sparkSession.sparkContext.broadcast(company)
+    found = keyed.mapInArrow(features, "id long, quality int, forms array<long>, counts array<long>, words array<double>").toArrow()
+    shared.destroy()
     rng = np.random.default_rng(seed)
     index = rng.choice([-1.0, 0.0, 1.0], (FORMS, WIDTH), p=[0.1, 0.8, 0.1])
     context, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
@@ -196,26 +264,27 @@ def fit_quality_model(
     # a form's own random vector keeps forms apart that stand in equal company
     vectors = index + context / np.maximum(seen, 1)[:, None]
     labelled = found.filter(pc.invert(of_pairs)).sort_by("id")
-    zero = np.zeros(WIDTH)
+    zero = np.zeros(2 * WIDTH)
     if not labelled.num_rows:
-        return QualityModel(vectors, zero, zero + 1, np.zeros((WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
+        return QualityModel(vectors, company, zero, zero + 1, np.zeros((2 * WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
     forms, times = (labelled[c].combine_chunks() for c in ("forms", "counts"))
     text = np.repeat(np.arange(len(forms)), pc.list_value_length(forms).to_numpy())
     counts = Forms(text, forms.flatten().to_numpy(), times.flatten().to_numpy())
-    x, y = _pooled(counts, len(forms), vectors), labelled["quality"].to_numpy().astype(float)
+    words = labelled["words"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
+    x, y = np.hstack([_pooled(counts, len(forms), vectors), words]), labelled["quality"].to_numpy().astype(float)
     centre, scale = x.mean(0), x.std(0) + 0.01
     x = (x - centre) / scale
     aside = np.arange(len(x)) % 5 == 4
     if not aside.any() or len(set(y[aside])) < 2:
         aside[:] = False
     weights = _fit_network(x[~aside], y[~aside], seed)
-    model = QualityModel(vectors, centre, scale, *weights, 1.0)
+    model = QualityModel(vectors, company, centre, scale, *weights, 1.0)
     judged = aside if aside.any() else ~aside
     return model._replace(temperature=_temperature(np.maximum(x[judged] @ weights[0] + weights[1], 0) @ weights[2] + weights[3], y[judged]))
 
 
 _FEATURES = pa.schema(
-    [("id", pa.int64()), ("quality", pa.int32()), ("forms", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
+    [("id", pa.int64()), ("quality", pa.int32()), ("forms", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("words", pa.list_(pa.float64()))]
 )
 
 

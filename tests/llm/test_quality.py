@@ -30,6 +30,21 @@ def test_held_out_accuracy(spark):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_spam_in_ordinary_spelling(spark):
+    """Made-up prose and spam of equal word lengths, punctuation and repeats differ by their words alone."""
+    rnd = random.Random(3)
+    word = lambda: "".join(rnd.choice("aeioubcdlmnrst") for _ in range(6))
+    shared, prose, spam = ([word() for _ in range(n)] for n in (100, 200, 200))
+    rows = []
+    for i in range(1000):
+        own = spam if i % 2 else prose
+        rows.append((i, " ".join(rnd.choice(own if rnd.random() < 0.5 else shared) for _ in range(60)) + ".", 1 - i % 2))
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality_model(df.drop("quality"), df.select("doc_id", "quality").filter("doc_id % 10 < 7"))
+    got = score_quality(df.filter("doc_id % 10 >= 7"), model).collect()
+    assert sum((r.quality_score >= 0.5) == (r.quality == 1) for r in got) >= 0.95 * len(got)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", None), (None, "x y", 0), (3, "Same text.", 1), (3, "Same text.", 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
