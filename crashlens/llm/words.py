@@ -64,18 +64,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(32))
 
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+def _powers(base: int) -> np.ndarray:
+    table = np.full(CHUNK_BYTES + 1, base, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) <= n:
-        size = max(n + 1, CHUNK_BYTES + 1)
-        inverse = _U64(pow(int(_BASE), -1, 1 << 64))
-        for key, base in (("up", _BASE), ("down", inverse)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[key] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
+_UP, _DOWN = _powers(int(_BASE)), _powers(pow(int(_BASE), -1, 1 << 64))
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,23 +88,48 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: pa.Array, table: np.ndarray) -> Words:
-    """Words of ``texts`` as separated and folded by ``table``."""
+    """Words of ``texts`` as separated and folded by ``table``.
+
+    Bytes are worked on in pieces of ``CHUNK_BYTES``, so a very long text takes
+    little more memory than its words' codes and positions.
+    """
     offsets, data = text_buffers(texts)
-    n = len(data)
-    folded = table[data]
+    starts, ends, sums = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for low in range(0, len(data), CHUNK_BYTES):
+        start, end, code = _runs(table[data[low : low + CHUNK_BYTES]], offsets - low)
+        starts.append(start + low)
+        ends.append(end + low)
+        sums.append(code)
+    start, end, codes = _joined(np.concatenate(starts), np.concatenate(ends), np.concatenate(sums), offsets)
+    return Words(mixed(codes), np.searchsorted(start, offsets), start, end, data)
+
+
+def _runs(folded: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and code of every run of word bytes, cut at ``borders``."""
+    n = len(folded)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = folded != 0
     bounds = np.zeros(n + 1, bool)
-    bounds[offsets] = True
-    edge_start = inside[1:] & (~inside[:-1] | bounds)
-    edge_end = inside[:-1] & (~inside[1:] | bounds)
-    start = np.flatnonzero(edge_start)
-    end = np.flatnonzero(edge_end)
-    up, down = _power_tables(n)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[folded] * up[:n], out=sums[1:])
-    codes = mixed((sums[end] - sums[start]) * down[start])
-    return Words(codes, np.searchsorted(start, offsets), start, end, data)
+    bounds[borders[(borders >= 0) & (borders <= n)]] = True
+    start = np.flatnonzero(inside[1:] & (~inside[:-1] | bounds))
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | bounds))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[folded] * _UP[:n], out=total[1:])
+    return start, end, (total[end] - total[start]) * _DOWN[start]
+
+
+def _joined(start, end, codes, offsets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs with those joined that only the border between two pieces parts."""
+    at = np.flatnonzero((start[1:] == end[:-1]) & (start[1:] % CHUNK_BYTES == 0)) + 1
+    at = at[~np.isin(start[at], offsets)]
+    if not len(at):
+        return start, end, codes
+    head = np.ones(len(start), bool)
+    head[at] = False
+    first = np.flatnonzero(head)
+    lead = start[first[np.searchsorted(first, at) - 1]]
+    codes[at] *= np.array([pow(int(_BASE), int(x), 1 << 64) for x in start[at] - lead], np.uint64)
+    return start[first], end[np.append(first[1:], len(end)) - 1], np.add.reduceat(codes, first)
 
 
 def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
