@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import WHITESPACE, byte_table, grams, mixed, split_words, text_buffers, within_texts
+from crashlens.llm.words import WHITESPACE, byte_table, chunks, grams, mixed, split_words, text_buffers, within_texts
 
 CHUNK = 2048
 #: Size in bytes from which a band holds, and the lowest and highest ratio it allows.
@@ -138,7 +138,8 @@ def judge_compression(docs: DataFrame, text_col: str = "text", min_words: int =
 
     @F.arrow_udf(_MEASURES)
     def measures(texts: pa.Array) -> pa.Array:
-        return measure_texts(texts)
+        pieces = chunks(pa.record_batch([texts], ["text"]), "text")
+        return pa.concat_arrays([measure_texts(x.column("text")) for x in pieces] or [measure_texts(texts)])
 
     judged = docs.withColumn("_measures", measures(F.col(text_col).cast("string")))
     m = judged["_measures"]

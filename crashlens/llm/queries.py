@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.bpe import decode_ids, encode_texts
+from crashlens.llm.clustering import cluster_vectors
+from crashlens.llm.compression_rules import judge_compression
 from crashlens.llm.decontamination import mark_benchmark_words
 from crashlens.llm.jaccard_join import similar_components
+from crashlens.llm.lexical_search import rank_documents
 from crashlens.llm.licences import scan_licences
 from crashlens.llm.nearest import top_inner_products
 from crashlens.llm.page_text import extract_main_text
@@ -125,3 +128,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occurred before."""
     docs = remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain counts of every document, and whether it compresses like ordinary text of its length."""
+    return judge_compression(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 16, after three rounds of moving their centroids."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"), k=16, rounds=3, size=64)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, by its words."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
