@@ -124,15 +124,56 @@ def test_quarantine_and_current_cover_every_crash(spark, sf001):
     assert good + bad == total
 
 
-def test_anchored_report_selection_equals_full_condition_join(spark, sf001):
+def _request_passes(rows_offset):
+    """The filters of request ``q`` as one condition on serving row ``s``."""
+    from crashlens.operators import report
+
+    start, end, last = F.col("q.start_day"), F.col("q.end_day"), F.col("last")
+    low = F.when(start.isNotNull(), F.greatest(start, F.lit(0)))
+    high = F.when(end.isNotNull(), F.least(end, last))
+    low = F.when(low.isNotNull() & high.isNotNull() & (low > high), high).otherwise(low)
+    cond = (low.isNull() | F.coalesce(rows_offset >= low, F.lit(False))) & (high.isNull() | F.coalesce(rows_offset <= high, F.lit(False)))
+    for name, col in report.COUNTER_FILTERS.items():
+        cond = cond & (F.col(f"q.{name}").isNull() | F.coalesce(F.col(f"s.{col}") == F.col(f"q.{name}"), F.lit(False)))
+    lists = {name: [col] for name, col in report.LIST_FILTERS.items() if name != "ped_actions"} | report.SLOT_FILTERS
+    for name, cols in lists.items():
+        allowed = F.col(f"q.{name}")
+        idle = F.coalesce(F.size(allowed), F.lit(0)) <= 0
+        if name == "boroughs":
+            idle = idle | F.coalesce(F.array_contains(allowed, "ALL"), F.lit(False))
+        hit = F.lit(False)
+        for col in cols:
+            value = F.col(f"s.{col}").cast("int") if name == "ages" else F.col(f"s.{col}")
+            hit = hit | F.coalesce(F.array_contains(allowed, value), F.lit(False))
+        cond = cond & (idle | hit)
+    return cond
+
+
+def test_report_selection_equals_testing_every_row(spark, sf001):
     from crashlens.operators import report
     from crashlens.sources.feeds import read_report_requests
 
     s = integration.serving_table(spark, sf001)
     req = read_report_requests(spark, sf001)
-    fast, _ = report.select_rows(s, req, anchored=True)
-    full, _ = report.select_rows(s, req, anchored=False)
-    assert rows_of(fast.select("request_id", "unique_id")) == rows_of(full.select("request_id", "unique_id"))
+    # made-up day ranges: reversed, outside the data, open on one side, and of every length
+    days = [(None, None), (5, 2), (-9, -3), (10**6, None), (None, 0), (0, 0), (None, -1), (10**6, 10**6 + 1), (15, 16), (1, 4097), (256, 4095), (33, 2000)]
+    plain = req.limit(1).select("*").drop("request_id", "start_day", "end_day")
+    empty = plain.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in plain.schema])
+    ranges = spark.createDataFrame([(1000 + i, a, b) for i, (a, b) in enumerate(days)], "request_id long, start_day int, end_day int")
+    req = req.unionByName(ranges.crossJoin(empty))
+    found, valid = report.select_rows(s, req)
+    b = report.timeline_bounds(s).select("first_ts", F.col("max_offset").alias("last"))
+    offset = F.timestamp_diff("DAY", F.col("first_ts"), F.col("s.crash_datetime"))
+    every = s.crossJoin(b).alias("s").join(F.broadcast(valid).alias("q"), _request_passes(offset))
+    assert rows_of(found.select("request_id", "unique_id")) == rows_of(every.select("q.request_id", "s.unique_id"))
+
+
+def test_reports_never_test_all_pairs(spark, sf0001):
+    from crashlens.plans import serving_reports
+
+    for job in ("filtered_report", "report_age_and_casualties", "report_map_points", "crash_grain_report"):
+        plan = getattr(serving_reports, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan, job
 
 
 def test_hot_key_join_equals_plain_join(spark):
