@@ -91,13 +91,14 @@ def counter_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per counter: n, mean, median, std, skewness, quartiles and quartile-fence outliers."""
+    """Per counter: n, mean, median, std, skewness, quartiles and quartile-fence outliers; a counter without values has n = 0."""
     long = stats.long_values(current_crashes(spark, data_dir), COUNTERS, "counter")
     counts = stats.value_counts(long, ["counter"])
     m = stats.moments_from_counts(counts, ["counter"])
     f = stats.iqr_fences(counts, ["counter"])
     med = stats.quantiles_from_counts(counts, ["counter"], [0.5]).withColumnRenamed("q0", "median")
-    out = m.join(med, "counter").join(f, "counter")
+    every = spark.createDataFrame([(c,) for c in COUNTERS], "counter string")
+    out = every.join(m.join(med, "counter").join(f, "counter"), "counter", "left").fillna(0, subset=["n", "outliers"])
     return out.select(
         "counter",
         F.col("n").cast("long").alias("n"),
@@ -108,7 +109,7 @@ def counter_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "q1",
         "q3",
         F.col("outliers").cast("long").alias("outliers"),
-        (F.col("outliers") * 100.0 / F.col("n")).alias("outlier_pct"),
+        F.try_divide(F.col("outliers") * 100.0, F.col("n")).alias("outlier_pct"),
     )
 
 

@@ -47,7 +47,7 @@ def age_range_outliers(spark: SparkSession, data_dir: str, low: float = 1.0, hig
 
 
 def age_iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, shown: int = 5) -> DataFrame:
-    """Quartile fences of raw ages, persons strictly outside them and the smallest offending values."""
+    """One row: quartile fences of raw ages (null without ages), persons strictly outside them and the smallest offending values."""
     df = current_persons(spark, data_dir)
     total = df.agg(F.count(F.lit(1)).alias("_all"))
     counts = stats.value_counts(_ages(df).select(F.col("person_age").alias("value")), [])
@@ -57,7 +57,8 @@ def age_iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5, shown:
     place = F.row_number().over(Window.partitionBy("side").orderBy("value"))
     first = outside.withColumn("_place", place).filter(F.col("_place") <= shown)
     values = first.agg(*[F.array_sort(F.collect_list(F.when(F.col("side") == s, F.col("value")))).alias(f"{s}_values") for s in ("low", "high")])
-    return fences.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(values)).select(
+    fenced = total.join(F.broadcast(fences), F.lit(True), "left").fillna(0, subset=["outliers"])
+    return fenced.crossJoin(F.broadcast(values)).select(
         "q1",
         "q3",
         "iqr",

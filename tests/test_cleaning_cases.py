@@ -143,3 +143,17 @@ def test_csv_feed_reads_export_headers_and_missing_tokens(spark, tmp_path):
     assert rows[7].latitude == 40.7 and rows[7].borough == "QUEENS" and rows[7].number_of_persons_injured == 2
     assert rows[7].zip_code == "01234" and rows[7].crash_date == "1/2/2024" and rows[7].location is None
     assert rows[8].latitude is None and rows[8].borough is None and rows[8].number_of_persons_injured is None
+
+
+def test_summaries_keep_their_rows_without_values(spark):
+    from crashlens.plans import descriptive, person_audits
+
+    # made-up feeds: one counter is ever known, and no person has an age
+    feed = feed_dir(spark, [_crash(i, number_of_persons_injured=i) for i in range(4)], [_person(1), _person(2)])
+    counters = {r.counter: r for r in descriptive.counter_outlier_summary(spark, feed).collect()}
+    assert len(counters) == 8
+    assert (counters["number_of_persons_injured"].n, counters["number_of_persons_injured"].mean) == (4, 1.5)
+    silent = counters["number_of_cyclist_killed"]
+    assert (silent.n, silent.mean, silent.q1, silent.outliers, silent.outlier_pct) == (0, None, None, 0, None)
+    (ages,) = person_audits.age_iqr_outliers(spark, feed).collect()
+    assert tuple(ages) == (None, None, None, None, None, 0, 0.0, [], [])
