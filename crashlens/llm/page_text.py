@@ -31,7 +31,9 @@ from crashlens.llm.words import chunks
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select|button|object|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|noscript|template|textarea|iframe|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    # widgets go with their text, but one that is never closed ends before the text around it
+    |<(?P<widget>svg|select|button|object)\b[^>]*+(?<!/)>(?:(?!<(?P=widget)\b|</(?:p|article|section|main|form|body)\b).)*?</(?P=widget)\s*>
     |<(?P<end>/?)(?P<tag>[a-z][^\s/><]*)(?P<attrs>(?:[^<>"']|"[^"]*"|'[^']*')*+)>
     |</?[a-z!?][^>]*(?:>|\Z)""",
     re.S | re.I | re.X,

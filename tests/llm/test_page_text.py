@@ -1,6 +1,6 @@
 import random
 
-from crashlens.llm.page_text import extract_main_text
+from crashlens.llm.page_text import extract_main_text, page_blocks
 
 
 def page(i, body, extra="", tail="</body></html>"):
@@ -88,3 +88,13 @@ def test_odd_pages(spark):
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert extract_main_text(df.withColumnRenamed("page_id", "main_text"), id_col="main_text", output="t").count() == 7
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_unclosed_widgets_end_before_the_article():
+    before, after = "<p>Before it.</p>", "<p>After it.</p><p>The end.</p>"
+    for widget in ("<button>", "<select><option>", "<object data='x'>", "<svg/>", "<svg width='1' />", "<button/>"):
+        for later in ("", "<button>Send</button><svg><text>Logo</text></svg>"):
+            blocks, _ = page_blocks(f"<body><article>{before}{widget}{after}{later}</article></body>")
+            assert " ".join(b.text for b in blocks) == "Before it. After it. The end.", widget
+    blocks, _ = page_blocks("<p>One <button class='x'><b>Share</b></button> two <select><option>A<option>B</select>three.</p>")
+    assert " ".join(b.text for b in blocks) == "One two three."
