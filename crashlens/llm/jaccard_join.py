@@ -36,8 +36,8 @@ from crashlens.llm.words import WHITESPACE, byte_table, chunks, grams, mixed, sp
 _U64 = np.uint64
 #: Shingles of the members that one task holds, and of the documents it compares with them.
 GROUP_CODES, ASKED_CODES = 1 << 20, 1 << 21
-#: Shingles whose union is one column range of the matrix.
-_UNION_CODES = 1 << 15
+#: Shingles whose union is one column range of the matrix, and the sets that it may hold.
+_UNION_CODES, _UNION_SETS = 1 << 15, 1 << 10
 _CELLS = 1 << 23
 
 
@@ -71,39 +71,44 @@ def _prints(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def _lists(values: pa.Array, first: np.ndarray, empty_is_null: bool) -> pa.Array:
+def _lists(values: pa.Array, first: np.ndarray) -> pa.Array:
+    """One list per set, null where it has no members."""
     lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)
-    return pc.if_else(pa.array(np.diff(first) > 0), lists, None) if empty_is_null else lists
+    return pc.if_else(pa.array(np.diff(first) > 0), lists, None)
 
 
-_SETS_DDL = "doc long, size long, print long, weight int, codes array<long>, rare array<long>, indexed array<boolean>"
+# ``codes`` are the shingles that may occur in other sets, rarest first; the first
+# ``rare`` of them find similar sets, the first ``indexed`` ones sets at least as large
+_SETS_DDL = "row long, doc long, size long, print long, weight int, rare int, indexed int, codes array<long>"
 
 
 def _similar(threshold: int):
     both = F.size(F.array_intersect("codes_a", "codes_b")).cast("long")
-    return both * 100 >= F.lit(threshold) * (F.size("codes_a") + F.size("codes_b") - both)
+    return both * 100 >= F.lit(threshold) * (F.col("size_a") + F.col("size_b") - both)
 
 
-def _columns(sets: pa.Table, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _columns(sets: pa.Table, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles of all sets, where each set's begin, the whole size of each set, and its root."""
     codes = sets[f"{prefix}codes"].combine_chunks()
-    size = pc.list_value_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
-    return codes.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]), sets[f"{prefix}root"].to_numpy()
+    length = pc.list_value_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(length)])
+    return codes.flatten().to_numpy(), first, sets[f"{prefix}size"].to_numpy(), sets[f"{prefix}root"].to_numpy()
 
 
-def _ranges(first: np.ndarray, limit: int):
-    """Ranges of sets that hold at most ``limit`` codes, or one set."""
+def _ranges(first: np.ndarray, codes: int, sets: int):
+    """Ranges of at most ``sets`` sets that hold at most ``codes`` codes, or one set."""
     at = 0
     while at < len(first) - 1:
-        to = max(at + 1, int(np.searchsorted(first, first[at] + limit, "right")) - 1)
+        to = max(at + 1, min(at + sets, int(np.searchsorted(first, first[at] + codes, "right")) - 1))
         yield at, to
         at = to
 
 
 def linked_groups(members: pa.Table, asked: pa.Table, threshold: int) -> list[tuple[int, int]]:
     """Pairs of different roots that connect all similar sets of ``members`` and ``asked``."""
-    codes, first, roots = _columns(members)
-    asked_codes, asked_first, asked_roots = _columns(asked, "asked_")
-    asked_size, size = np.diff(asked_first), np.diff(first)
+    codes, first, size, roots = _columns(members)
+    asked_codes, asked_first, asked_size, asked_roots = _columns(asked, "asked_")
+    owner = np.repeat(np.arange(len(asked_size)), np.diff(asked_first))
     top: dict[int, int] = {}
 
     def find(x):
@@ -112,13 +117,12 @@ def linked_groups(members: pa.Table, asked: pa.Table, threshold: int) -> list[tu
         return x
 
     links = []
-    for a, b in _ranges(first, _UNION_CODES):
+    for a, b in _ranges(first, _UNION_CODES, _UNION_SETS):
         union, column = np.unique(codes[first[a] : first[b]], return_inverse=True)
         held = np.zeros((len(union), b - a), np.float32)
-        held[column, np.repeat(np.arange(b - a), size[a:b])] = 1
+        held[column, np.repeat(np.arange(b - a), np.diff(first[a : b + 1]))] = 1
         place = np.minimum(np.searchsorted(union, asked_codes), len(union) - 1)
         known = union[place] == asked_codes
-        owner = np.repeat(np.arange(len(asked_size)), asked_size)
         bound = np.bincount(owner[known], minlength=len(asked_size))
         opened = np.flatnonzero(bound * 100 >= asked_size * threshold)
         row_of = np.full(len(asked_size), -1)
@@ -161,7 +165,9 @@ def similar_components(
     """
     table = byte_table(WHITESPACE)
     spark = docs.sparkSession
-    keyed = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    keyed = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")
+    )
 
     def codes_once(batch):
         for part in chunks(batch, "text"):
@@ -182,76 +188,79 @@ def similar_components(
                 owner = np.repeat(np.arange(len(size)), size)
                 rank = sketch.rank(codes)
                 order = np.lexsort((codes, rank, owner))
-                place = np.arange(len(codes)) - np.repeat(first[:-1], size)
                 # the overlap that a set needs with one at least as small, and with one at least as large
                 need = -(-threshold * size // 100)
                 need_equal = -(-2 * threshold * size // (100 + threshold))
-                rare = (place <= (size - need)[owner]) & (rank[order] > 0)
-                indexed = place <= (size - need_equal)[owner]
-                chosen = np.flatnonzero(rare)
-                first_rare = np.searchsorted(owner[chosen], np.arange(len(size) + 1))
-                has_rare = np.diff(first_rare) > 0
-                in_use = np.repeat(has_rare, size)
-                first_used = np.concatenate([[0], np.cumsum(np.where(has_rare, size, 0))])
+                unique = np.bincount(owner[rank == 0], minlength=len(size))
+                rare = np.maximum(size - need + 1 - unique, 0)
+                indexed = np.maximum(size - need_equal + 1 - unique, 0)
+                kept = (rank[order] > 0) & (rare > 0)[owner]
+                first_kept = np.concatenate([[0], np.cumsum(np.where(rare > 0, size - unique, 0))])
                 weight = np.bincount(owner, rank, len(size)) * 1000 // np.maximum(size, 1)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        part.column("row"),
                         part.column("doc"),
                         pa.array(size.astype(np.int64)),
                         pa.array(_prints(codes, first).view(np.int64)),
                         pa.array(weight.astype(np.int32)),
-                        _lists(pa.array(codes[in_use].view(np.int64)), first_used, True),
-                        _lists(pa.array(codes[order][chosen].view(np.int64)), first_rare, True),
-                        _lists(pa.array(indexed[chosen]), first_rare, True),
+                        pa.array(rare.astype(np.int32)),
+                        pa.array(indexed.astype(np.int32)),
+                        _lists(pa.array(codes[order][kept].view(np.int64)), first_kept),
                     ],
-                    names=["doc", "size", "print", "weight", "codes", "rare", "indexed"],
+                    names=["row", "doc", "size", "print", "weight", "rare", "indexed", "codes"],
                 )
 
     all_sets = stored(keyed.mapInArrow(sets, _SETS_DDL), "shingle_sets")
     ranks.destroy()
-    # equal sets are one node from here on
-    body = F.struct("size", "weight", "codes", "rare", "indexed")
+    # equal sets are one node from here on, named by the first row that has the set; whole
+    # sets stay where they are written and are only fetched for nodes that are compared
+    body = F.struct("row", "size", "weight", "indexed", F.slice("codes", 1, F.col("rare")).alias("codes"))
     nodes = stored(
-        all_sets.filter("rare is not null").groupBy("print").agg(F.any_value(body).alias("s")).select("print", "s.*"),
+        all_sets.filter("codes is not null").groupBy("print").agg(F.min_by(body, "row").alias("s")).select("print", "s.*"),
         "shingle_nodes",
-    )
-    entries = nodes.select("print", "size", "weight", F.explode(F.arrays_zip("rare", "indexed")).alias("e")).select(
-        "print", "size", "weight", F.col("e.rare").alias("code"), F.col("e.indexed").alias("indexed")
+    ).withColumnRenamed("row", "node")
+    whole = all_sets.filter("codes is not null").select(F.col("row").alias("node"), "size", "codes")
+    entries = nodes.select("node", "size", "weight", "indexed", F.posexplode("codes").alias("place", "code")).select(
+        "node", "size", "weight", "code", (F.col("place") < F.col("indexed")).alias("indexed")
     )
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """The pairs of prints ``a`` and ``b`` whose sets are similar."""
-        sides = [nodes.select(F.col("print").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab"]
+        """The pairs of nodes ``a`` and ``b`` whose sets are similar."""
+        sides = [whole.select(*[F.col(c).alias(n) for c, n in zip(whole.columns, (x, f"size_{x}", f"codes_{x}"), strict=True)]) for x in "ab"]
         return pairs.join(sides[0], "a").join(sides[1], "b").filter(_similar(threshold)).select("a", "b")
 
+    # an entry is one shingle of one node, so a count above one means different nodes
     hubs = (
         entries.groupBy("code")
-        .agg(F.max(F.struct("weight", "print"))["print"].alias("hub"), F.min("print").alias("x"), F.max("print").alias("y"))
-        .filter("x <> y")
-        .select("code", "hub")
+        .agg(F.max(F.struct("weight", "node", "size")).alias("hub"), F.count("*").alias("n"))
+        .filter("n > 1")
+        .select("code", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"))
     )
     near_hub = stored(
-        entries.join(hubs, "code").filter("print <> hub").groupBy("print", "hub").agg(F.count("*").alias("shared")),
+        entries.join(hubs, "code").filter("node <> hub").groupBy("node", "hub", "size", "hub_size").agg(F.count("*").alias("shared")),
         "shingle_hubs",
     )
-    pairs = near_hub.select(F.least("print", "hub").alias("a"), F.greatest("print", "hub").alias("b")).distinct()
+    # sets of too different sizes cannot be similar
+    alike = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * threshold
+    pairs = near_hub.filter(alike).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = stored(compared(pairs), "shingle_links")
     roots = connected_components(links, "shingle_groups")
 
     # a document that is not linked yet joins the group of the original it shares most with
-    nearest = near_hub.groupBy("print").agg(F.max(F.struct("shared", "hub"))["hub"].alias("hub"))
+    nearest = near_hub.groupBy("node").agg(F.max(F.struct("shared", "hub"))["hub"].alias("hub"))
     nearest = nearest.join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
     grouped = (
-        nodes.select("print", "size")
-        .join(roots.withColumnRenamed("node", "print"), "print", "left")
-        .join(nearest.select("print", F.coalesce("hub_root", "hub").alias("near")), "print", "left")
-        .select("print", "size", F.coalesce("root", "print").alias("root"), F.coalesce("root", "near", "print").alias("family"))
+        nodes.select("node", "size")
+        .join(roots, "node", "left")
+        .join(nearest.select("node", F.coalesce("hub_root", "hub").alias("near")), "node", "left")
+        .select("node", "size", F.coalesce("root", "node").alias("root"), F.coalesce("root", "near", "node").alias("family"))
     )
     parts = grouped.groupBy("family").agg(F.ceil(F.sum("size") / GROUP_CODES).alias("parts"))
-    part = F.pmod(F.xxhash64("print"), F.col("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
     grouped = stored(grouped.join(parts, "family").withColumn("part", part).drop("parts", "size"), "shingle_matrix")
 
-    labelled = entries.join(grouped, "print")
+    labelled = entries.join(grouped, "node")
     mixed_codes = labelled.groupBy("code").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
     labelled = stored(labelled.join(mixed_codes.select("code"), "code", "left_semi"), "shingle_labels")
     group = ["family", "part"]
@@ -260,13 +269,13 @@ def similar_components(
         .groupBy("code", *group)
         .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("root").alias("x"), F.max("root").alias("y"))
     )
-    asked = labelled.select("code", "print", "size", "root")
+    asked = labelled.select("code", "node", "size", "root")
     reach = F.expr(f"(x <> root or y <> root) and least <= size and most * 100 >= size * {threshold}")
-    open_to = stored(asked.join(matrix, "code").filter(reach).select("print", "size", asked["root"], *group).distinct(), "shingle_asked")
+    open_to = stored(asked.join(matrix, "code").filter(reach).select("node", "size", asked["root"], *group).distinct(), "shingle_asked")
     shares = open_to.groupBy(*group).agg(F.ceil(F.sum("size") / ASKED_CODES).alias("shares"))
-    asked = open_to.join(shares, group).withColumn("share", F.pmod(F.xxhash64("print"), F.col("shares")))
-    asked = asked.select("print", "root", *group, "share").join(nodes.select("print", "codes"), "print")
-    members = grouped.join(shares, group).join(nodes.select("print", "codes"), "print")
+    asked = open_to.join(shares, group).withColumn("share", F.pmod(F.xxhash64("node"), F.col("shares")))
+    asked = asked.select("node", "root", *group, "share").join(whole, "node")
+    members = grouped.join(shares, group).join(whole, "node")
     members = members.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
 
     def open_group(held: pa.Table, own: pa.Table) -> pa.Table:
@@ -279,7 +288,10 @@ def similar_components(
     opened = members.groupBy(*keys).cogroup(asked.groupBy(*[f"asked_{k}" for k in keys])).applyInArrow(open_group, "a long, b long")
     linked = connected_components(links.union(opened), "shingle_components")
 
-    labelled_docs = all_sets.select("doc", "size", "print").join(linked.withColumnRenamed("node", "print"), "print", "left")
+    named = nodes.select("node", "print")
+    linked = linked.join(named, "node").join(named.select(F.col("node").alias("root"), F.col("print").alias("root_print")), "root")
+    linked = linked.select("print", F.col("root_print").alias("root"))
+    labelled_docs = all_sets.select("doc", "size", "print").join(linked, "print", "left")
     labelled_docs = labelled_docs.withColumn("root", F.coalesce("root", "print"))
     linked_docs = labelled_docs.filter("size > 0")
     smallest = linked_docs.groupBy("root").agg(F.min("doc").alias("component"), F.count("*").alias("n")).filter("n > 1")
