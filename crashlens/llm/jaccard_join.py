@@ -181,6 +181,7 @@ def similar_components(
 
     def sets(batches):
         sketch = ranks.value
+        seen: set[int] = set()
         for batch in batches:
             for part in chunks(batch, "text"):
                 codes, first = shingle_sets(part.column("text"), table, shingle_words)
@@ -194,6 +195,12 @@ def similar_components(
                 unique = np.bincount(owner[rank == 0], minlength=len(size))
                 rare = np.maximum(size - need + 1 - unique, 0)
                 indexed = np.maximum(size - need_equal + 1 - unique, 0)
+                prints = _prints(codes, first).view(np.int64)
+                # equal sets of one task are written once
+                for i in np.flatnonzero(rare):
+                    if prints[i] in seen:
+                        rare[i] = 0
+                    seen.add(prints[i])
                 kept = (rank[order] > 0) & (rare > 0)[owner]
                 first_kept = np.concatenate([[0], np.cumsum(np.where(rare > 0, size - unique, 0))])
                 weight = np.bincount(owner, rank, len(size)) * 1000 // np.maximum(size, 1)
@@ -202,7 +209,7 @@ def similar_components(
                         part.column("row"),
                         part.column("doc"),
                         pa.array(size.astype(np.int64)),
-                        pa.array(_prints(codes, first).view(np.int64)),
+                        pa.array(prints),
                         pa.array(weight.astype(np.int32)),
                         pa.array(rare.astype(np.int32)),
                         pa.array(indexed.astype(np.int32)),
