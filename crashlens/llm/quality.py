@@ -13,6 +13,7 @@ probability, whose temperature is set on rows that the weights were not fitted t
 
 from __future__ import annotations
 
+import pickle
 from typing import NamedTuple
 
 import numpy as np
@@ -214,6 +215,38 @@ def _temperature(logits: np.ndarray, y: np.ndarray) -> float:
     return float(grid[np.argmin([np.logaddexp(0, signed / t).mean() for t in grid])])
 
 
+def _fitted(found: pa.Table, seed: int) -> QualityModel:
+    """The model of all features of a sample, without the table of words' neighbours."""
+    rng = np.random.default_rng(seed)
+    index = rng.choice([-1.0, 0.0, 1.0], (FORMS, WIDTH), p=[0.1, 0.8, 0.1])
+    context, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
+    of_pairs = pc.less(found["quality"], 0)
+    pairs = found.filter(of_pairs)
+    pair, n = (pairs[c].combine_chunks().flatten().to_numpy() for c in ("forms", "counts"))
+    pair, place = np.unique(pair, return_inverse=True)
+    n = np.bincount(place, n, len(pair))
+    for a, b in ((pair // FORMS, pair % FORMS), (pair % FORMS, pair // FORMS)):
+        np.add.at(context, a, index[b] * n[:, None])
+        np.add.at(seen, a, n)
+    # a form's own random vector keeps forms apart that stand in equal company
+    vectors = index + context / np.maximum(seen, 1)[:, None]
+    labelled = found.filter(pc.invert(of_pairs)).sort_by("id")
+    forms, times = (labelled[c].combine_chunks() for c in ("forms", "counts"))
+    text = np.repeat(np.arange(len(forms)), pc.list_value_length(forms).to_numpy())
+    counts = Forms(text, forms.flatten().to_numpy(), times.flatten().to_numpy())
+    words = labelled["words"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
+    x, y = np.hstack([_pooled(counts, len(forms), vectors), words]), labelled["quality"].to_numpy().astype(float)
+    centre, scale = x.mean(0), x.std(0) + 0.01
+    x = (x - centre) / scale
+    aside = np.arange(len(x)) % 5 == 4
+    if not aside.any() or len(set(y[aside])) < 2:
+        aside[:] = False
+    weights = _fit_network(x[~aside], y[~aside], seed)
+    model = QualityModel(vectors, np.zeros(0), centre, scale, *weights, 1.0)
+    judged = aside if aside.any() else ~aside
+    return model._replace(temperature=_temperature(np.maximum(x[judged] @ weights[0] + weights[1], 0) @ weights[2] + weights[3], y[judged]))
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, seed: int = 7, id_col: str = "doc_id", text_col: str = "text"
 ) -> QualityModel:
@@ -248,39 +281,14 @@ def fit_quality_model(
     keyed = stored(sample.select(F.xxhash64(id_col, "text").alias("id"), "text", "quality"), "quality_sample").coalesce(_TABLES)
     company = _company(keyed)
     shared = docs.sparkSession.sparkContext.broadcast(company)
-    found = keyed.mapInArrow(features, "id long, quality int, forms array<long>, counts array<long>, words array<double>").toArrow()
+    # the sample is bounded, so one task can hold its features; the driver only gets the model
+    found = keyed.mapInArrow(features, "id long, quality int, forms array<long>, counts array<long>, words array<double>")
+    fitted = found.groupBy().applyInArrow(lambda rows: pa.table({"model": [pickle.dumps(_fitted(rows, seed))]}), "model binary").collect()
     shared.destroy()
-    rng = np.random.default_rng(seed)
-    index = rng.choice([-1.0, 0.0, 1.0], (FORMS, WIDTH), p=[0.1, 0.8, 0.1])
-    context, seen = np.zeros((FORMS, WIDTH)), np.zeros(FORMS)
-    of_pairs = pc.less(found["quality"], 0)
-    pairs = found.filter(of_pairs)
-    pair, n = (pairs[c].combine_chunks().flatten().to_numpy() for c in ("forms", "counts"))
-    pair, place = np.unique(pair, return_inverse=True)
-    n = np.bincount(place, n, len(pair))
-    for a, b in ((pair // FORMS, pair % FORMS), (pair % FORMS, pair // FORMS)):
-        np.add.at(context, a, index[b] * n[:, None])
-        np.add.at(seen, a, n)
-    # a form's own random vector keeps forms apart that stand in equal company
-    vectors = index + context / np.maximum(seen, 1)[:, None]
-    labelled = found.filter(pc.invert(of_pairs)).sort_by("id")
+    if fitted:
+        return pickle.loads(fitted[0].model)._replace(company=company)
     zero = np.zeros(2 * WIDTH)
-    if not labelled.num_rows:
-        return QualityModel(vectors, company, zero, zero + 1, np.zeros((2 * WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
-    forms, times = (labelled[c].combine_chunks() for c in ("forms", "counts"))
-    text = np.repeat(np.arange(len(forms)), pc.list_value_length(forms).to_numpy())
-    counts = Forms(text, forms.flatten().to_numpy(), times.flatten().to_numpy())
-    words = labelled["words"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
-    x, y = np.hstack([_pooled(counts, len(forms), vectors), words]), labelled["quality"].to_numpy().astype(float)
-    centre, scale = x.mean(0), x.std(0) + 0.01
-    x = (x - centre) / scale
-    aside = np.arange(len(x)) % 5 == 4
-    if not aside.any() or len(set(y[aside])) < 2:
-        aside[:] = False
-    weights = _fit_network(x[~aside], y[~aside], seed)
-    model = QualityModel(vectors, company, centre, scale, *weights, 1.0)
-    judged = aside if aside.any() else ~aside
-    return model._replace(temperature=_temperature(np.maximum(x[judged] @ weights[0] + weights[1], 0) @ weights[2] + weights[3], y[judged]))
+    return QualityModel(np.zeros((FORMS, WIDTH)), company, zero, zero + 1, np.zeros((2 * WIDTH, 1)), np.zeros(1), np.zeros(1), 0.0, 1.0)
 
 
 _FEATURES = pa.schema(
