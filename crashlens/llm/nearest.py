@@ -20,9 +20,7 @@ from crashlens.llm.components import stored
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 2048
 _LEAF = 128
-#: Largest magnitude of a component; the sums of products then fit a long for up to 2**11 components.
-LARGEST = 1 << 26
-_LOW = np.iinfo(np.int64).min
+_LOW, _HIGH = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _RESULT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -53,13 +51,24 @@ class BallTree:
         return bound + 1e-9 * length[:, None] * ((self.centres**2).sum(1) ** 0.5 + self.radii) + 1
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; one that no long can hold is the nearest long."""
+    score = queries @ vectors.T
+    # where a sum might not fit, it is added up again in whole numbers of any length
+    reach = [np.abs(x.astype(float)).max(axis=1, initial=0) for x in (queries, vectors)]
+    for i, j in np.argwhere(np.outer(*reach) * queries.shape[1] >= 2.0**62):
+        total = sum(a * b for a, b in zip(queries[i].tolist(), vectors[j].tolist(), strict=True))
+        score[i, j] = min(max(total, _LOW + 1), _HIGH)
+    return score
+
+
 def search_shard(ids, vectors, query_ids, queries, least, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best vectors of one shard for each query, none below the query's ``least`` score."""
     points, asked = vectors.astype(float), queries.astype(float)
     # products of small integers are exact in floating point, and faster
     exact = float(np.abs(points).max(initial=0)) * float(np.abs(asked).max(initial=0)) * points.shape[1] < 2**53
     tree = BallTree(points)
-    bounds = tree.bounds(asked)
+    bounds = np.maximum(tree.bounds(asked), float(_LOW))
     order = np.argsort(-bounds, axis=1, kind="stable")
     n = len(queries)
     best_score = np.full((n, k), _LOW)
@@ -74,7 +83,7 @@ def search_shard(ids, vectors, query_ids, queries, least, k: int) -> tuple[np.nd
         leaf = order[active, step]
         for one in np.unique(leaf):
             own, rows = tree.leaves[one], active[leaf == one]
-            score = np.rint(asked[rows] @ points[own].T).astype(np.int64) if exact else queries[rows] @ vectors[own].T
+            score = np.rint(asked[rows] @ points[own].T).astype(np.int64) if exact else inner_products(queries[rows], vectors[own])
             score = np.where(ids[own][None, :] == query_ids[rows][:, None], _LOW, score)
             all_scores = np.concatenate([best_score[rows], score], axis=1)
             all_ids = np.concatenate([best_id[rows], np.broadcast_to(ids[own], score.shape)], axis=1)
@@ -116,14 +125,15 @@ def top_inner_products(
     Components are turned into ``floor(scale * x)`` first, so scores are exact
     integers. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
     ties go to the smaller id, and a row is no neighbour of itself. Rows take no
-    part if the id or vector is null, the vector is empty, or a component is
-    null, not finite or beyond ``LARGEST`` after scaling. Vectors are compared
+    part if the id or vector is null, the vector is empty, or a component is null
+    or not finite. A scaled component or a score that no long can hold counts as
+    the nearest long. Vectors are compared
     with those of equal length. Rows that share an id count as one, that with the
     smallest vector. With fewer than ``k`` candidates all are returned.
     """
     spark = vectors.sparkSession
     wide = F.transform(F.col(vector_col), lambda x: x.cast("double"))
-    usable = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * scale <= LARGEST))
+    usable = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     parts = F.when(usable & (F.size(vector_col) > 0), F.transform(wide, lambda x: F.floor(x * scale).cast("long")))
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), parts.alias("parts"), is_query.alias("asked"))
     rows = rows.filter("vec_id is not null and parts is not null").groupBy("vec_id").agg(
