@@ -1,4 +1,4 @@
-"""Row selection through bitmaps, and tags matched with it."""
+"""Row selection through bitmaps, and rows counted by tag sets."""
 
 import random
 
@@ -35,3 +35,23 @@ def test_tags_match_values_with_other_padding(spark, sf0001):
     summed = sets.join(matches, "set_key").groupBy("phrase_id").agg(F.sum("n").alias("n"))
     assert {r.phrase_id: r.n for r in summed.collect()} == {1: men, 2: men, 3: women}
     assert men and women
+
+
+def test_many_tag_sets_are_counted_without_pairing_them_with_rows(spark):
+    # made-up rows: borough, both vehicles and year of the crash
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["A", "B ", None]), rnd.choice("xyz"), rnd.choice(["x", "y", None]), rnd.randint(2012, 2015)) for _ in range(500)]
+    s = spark.createDataFrame(rows, "borough string, vehicle_type_code_1 string, vehicle_type_code_2 string, year int")
+    s = s.withColumn("crash_datetime", F.make_timestamp_ntz("year", F.lit(5), F.lit(1), F.lit(9), F.lit(0), F.lit(0)))
+    choices = [(b, v, y) for b in ("A", "B", "C", None) for v in ("x", "y", "w", None) for y in ("2012", "2015", None)]
+    sets = [{d: v for d, v in zip(("borough", "vehicle", "year"), c, strict=True) if v} for c in choices if any(c)]
+    tags = spark.createDataFrame([(i, d, v) for i, t in enumerate(sets) for d, v in t.items()], "phrase_id long, dimension string, value string")
+
+    def holds(row, t):
+        own = {"borough": {(row[0] or "").strip()}, "vehicle": set(row[1:3]), "year": {str(row[3])}}
+        return all(v in own[d] for d, v in t.items())
+
+    counts, phrases = search.count_tag_sets(s, tags)
+    want = {i: sum(holds(r, t) for r in rows) for i, t in enumerate(sets)}
+    assert {r.phrase_id: r.n for r in phrases.join(counts, "set_key").collect()} == {i: n for i, n in want.items() if n}
+    assert "bitmap" not in counts._jdf.queryExecution().toString()
