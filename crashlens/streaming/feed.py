@@ -53,7 +53,14 @@ def land_in_arrival_order(feed: DataFrame, landing: str, slices: int = 12) -> in
     return written
 
 
-def _stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, landing: str, schema: StructType, batches: int = 12) -> DataFrame:
+    """The files of ``landing`` as a stream, in about ``batches`` micro-batches.
+
+    Every micro-batch rewrites a keyed table, so their number must not grow with the
+    files that wait at the start.
+    """
+    waiting = len(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing).inputFiles())
+    files_per_batch = max(1, -(-waiting // batches))
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

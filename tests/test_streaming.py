@@ -54,3 +54,12 @@ def test_daily_counts_restart_gives_counts_of_current_dates(spark, sf0001):
         .count()
     )
     assert rows_of(counts.read().select("crash_date", "crashes")) == rows_of(want)
+
+
+def test_many_waiting_files_take_few_micro_batches(spark, sf0001, tmp_path):
+    crashes = read_crash_reports(spark, sf0001)
+    crashes.repartition(30).write.parquet(str(tmp_path / "landing"))
+    table = feed.run_crash_feed(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    # one more version is the empty table at the start
+    assert len(table.committed_versions()) <= 12 + 1
+    assert rows_of(table.read()) == rows_of(current_crashes(spark, sf0001))
