@@ -2,8 +2,7 @@
 
 The feeds are consumed with Structured Streaming's file source from a landing
 folder, in arrival order, a bounded number of files per micro-batch. State is
-kept in the stream's checkpoint (``applyInPandasWithState``) or in versioned
-keyed tables written by ``foreachBatch``; each micro-batch's writes are
+kept in versioned keyed tables written by ``foreachBatch``; each micro-batch's writes are
 committed under its epoch id, so a batch replayed after a restart is applied
 at most once, and a stop at any point resumes from the checkpoint without
 losing or repeating a version.
@@ -11,14 +10,8 @@ losing or repeating a version.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from crashlens.functions.timeparse import parse_crash_date
@@ -32,31 +25,30 @@ def land_in_arrival_order(feed: DataFrame, landing: str, slices: int = 12) -> in
     """Write ``feed`` into ``landing`` as consecutive files ordered by ``received_at``.
 
     The received_at range is cut into ``slices`` consecutive ranges (quantile
-    cut points, computed approximately in one pass); each range is written as
-    its own folder, oldest first, so the file source sees them in arrival
-    order. Returns the number of non-empty slices written.
+    cut points, computed approximately in one pass). The feed is dealt into them
+    once; then each range is written as its own folder, oldest first, so the file
+    source sees them in arrival order. Returns the number of non-empty slices written.
     """
+    spark = feed.sparkSession
     micros = F.unix_micros(F.col("received_at").cast("timestamp"))
     cuts = feed.select(micros.alias("m")).approxQuantile("m", [i / slices for i in range(1, slices)], 0.001)
     cuts = sorted(set(int(c) for c in cuts if c is not None))
     bucket = F.lit(0)
     for c in cuts:
         bucket = bucket + F.when(micros > F.lit(c), 1).otherwise(0)
-    staged = feed.withColumn("_slice", bucket)
-    written = 0
-    for i in range(len(cuts) + 1):
-        part = staged.filter(F.col("_slice") == i).drop("_slice")
-        if part.isEmpty():
-            continue
+    dealt = scratch_dir(spark, "arrival_slices")
+    feed.withColumn("slice", bucket).write.partitionBy("slice").parquet(dealt)
+    found = sorted(r["slice"] for r in spark.read.parquet(dealt).select("slice").distinct().collect())
+    for written, i in enumerate(found):
+        part = spark.read.schema(feed.schema).parquet(f"{dealt}/slice={i}")
         part.orderBy("received_at").write.mode("overwrite").parquet(f"{landing}/slice={written:05d}")
-        written += 1
-    return written
+    return len(found)
 
 
 def _stream(spark: SparkSession, landing: str, schema: StructType, batches: int = 12) -> DataFrame:
     """The files of ``landing`` as a stream, in about ``batches`` micro-batches.
 
-    Every micro-batch rewrites a keyed table, so their number must not grow with the
+    Every micro-batch reads keyed tables, so their number must not grow with the
     files that wait at the start.
     """
     waiting = len(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing).inputFiles())
@@ -100,52 +92,32 @@ def stream_crash_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-# State per crash: the received_at of its current version and that version's date.
-_DATE_STATE = "received_at timestamp_ntz, crash_date date"
-_DELTA_SCHEMA = "crash_date date, delta long"
-
-
-def _date_moves(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit -1 for the date a crash leaves and +1 for the date it moves to."""
-    batch = pd.concat(list(rows))
-    newest = batch.sort_values("received_at").iloc[-1]
-    old_at, old_date = state.get if state.exists else (None, None)
-    if old_at is not None and not newest["received_at"] > old_at:
-        return
-    out = []
-    if old_date is not None and not pd.isna(old_date):
-        out.append((old_date, -1))
-    if newest["crash_date"] is not None and not pd.isna(newest["crash_date"]):
-        out.append((newest["crash_date"], 1))
-    state.update((newest["received_at"], None if pd.isna(newest["crash_date"]) else newest["crash_date"]))
-    if out:
-        yield pd.DataFrame(out, columns=["crash_date", "delta"])
-
-
 def run_daily_counts(spark: SparkSession, landing: str, counts_root: str, checkpoint: str) -> KeyedTable:
-    """Stream crash versions and keep crashes per current crash date in a versioned table."""
+    """Stream crash versions and keep crashes per current crash date in a versioned table.
+
+    The current date of every crash is kept beside the counts. ``epoch`` is the
+    micro-batch that last changed a date's count.
+    """
     counts = KeyedTable(spark, counts_root, "crash_date", "epoch")
     counts.reset(StructType.fromDDL("crash_date date, crashes long, epoch long"))
+    dates = KeyedTable(spark, f"{counts_root}/crashes", "collision_id", "received_at")
+    dates.reset(StructType.fromDDL("collision_id long, received_at timestamp_ntz, crash_date date"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if f"epoch{epoch}" in counts.committed_batches():
+        tag = f"epoch{epoch}"
+        if tag in counts.committed_batches():
             return
-        deltas = batch.groupBy("crash_date").agg(F.sum("delta").alias("d"))
-        old = counts.read()
-        merged = old.join(deltas, "crash_date", "full").select(
-            "crash_date",
-            (F.coalesce(F.col("crashes"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).alias("crashes"),
-            F.lit(epoch).cast("long").alias("epoch"),
-        )
-        counts.replace(merged.filter(F.col("crashes") != 0), batch_id=f"epoch{epoch}")
+        if tag not in dates.committed_batches():
+            dates.merge(batch, batch_id=tag)
+        now = dates.read().filter(F.col("crash_date").isNotNull()).groupBy("crash_date").agg(F.count(F.lit(1)).alias("crashes"))
+        old = counts.read().select("crash_date", F.col("crashes").alias("_old"), F.col("epoch").alias("_since"))
+        since = F.when(F.col("crashes") == F.col("_old"), F.col("_since")).otherwise(F.lit(epoch).cast("long"))
+        counts.replace(now.join(old, "crash_date", "left").select("crash_date", "crashes", since.alias("epoch")), batch_id=tag)
 
     versions = _stream(spark, landing, CRASH_REPORTS).select(
         "collision_id", "received_at", parse_crash_date("crash_date").alias("crash_date")
     )
-    moves = versions.groupBy("collision_id").applyInPandasWithState(
-        _date_moves, _DELTA_SCHEMA, _DATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    q = moves.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = versions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return counts
 
@@ -160,11 +132,6 @@ def stream_daily_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read().select("crash_date", "crashes")
 
 
-# The state function runs in Python workers, which may not have this package
-# installed; shipping this module's functions by value makes the job
-# self-contained.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _RECON_COLUMNS = ["collision_id", "injured_rows", "killed_rows", "reported_injured", "reported_killed", "injured_match", "killed_match"]
 
 

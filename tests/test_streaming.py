@@ -63,3 +63,17 @@ def test_many_waiting_files_take_few_micro_batches(spark, sf0001, tmp_path):
     # one more version is the empty table at the start
     assert len(table.committed_versions()) <= 12 + 1
     assert rows_of(table.read()) == rows_of(current_crashes(spark, sf0001))
+
+
+def test_only_dates_with_new_counts_are_changed(spark, sf0001, tmp_path):
+    crashes = read_crash_reports(spark, sf0001).limit(1)
+    # made-up versions: crash 1 moves from the first to the second day, crash 2 stays
+    made_up = [(1, "1/1/2020", "2020-01-01"), (2, "1/3/2020", "2020-01-01"), (1, "1/2/2020", "2020-02-01")]
+    for i, rows in enumerate((made_up[:2], made_up[2:])):
+        new = spark.createDataFrame(rows, "collision_id long, crash_date string, received_at string")
+        new = new.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        new.join(crashes.drop(*new.columns)).write.parquet(str(tmp_path / "landing" / f"part={i}"))
+        counts = feed.run_daily_counts(spark, str(tmp_path / "landing"), str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+    got = {r.crash_date.day: (r.crashes, r.epoch) for r in counts.read().collect()}
+    assert got.keys() == {2, 3} and got[3][0] == got[2][0] == 1
+    assert got[3][1] < got[2][1]
