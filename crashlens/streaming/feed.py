@@ -153,17 +153,18 @@ def run_reconciliation(spark: SparkSession, crash_landing: str, person_landing:
         tag = f"epoch{epoch}"
         if tag in status.committed_batches():
             return
-        before = persons.before(tag).select("unique_id", F.col("collision_id").alias("_old"))
         c_rows = batch.filter(F.col("_source") == "crash").select("c.*")
         p_rows = batch.filter(F.col("_source") == "person").select("p.*")
         if tag not in crashes.committed_batches():
             crashes.merge(c_rows.select(*crash_cols), batch_id=tag)
         if tag not in persons.committed_batches():
             persons.merge(p_rows.select(*person_cols), batch_id=tag)
+        new = persons.batch(tag).select("unique_id", "collision_id")
+        before = persons.before(tag).select("unique_id", F.col("collision_id").alias("_old"))
         touched = (
-            c_rows.select("collision_id")
-            .unionByName(p_rows.select("collision_id"))
-            .unionByName(p_rows.join(before, "unique_id").select(F.col("_old").alias("collision_id")))
+            crashes.batch(tag).select("collision_id")
+            .unionByName(new.select("collision_id"))
+            .unionByName(new.join(before, "unique_id").select(F.col("_old").alias("collision_id")))
             .filter(F.col("collision_id").isNotNull())
             .distinct()
         )

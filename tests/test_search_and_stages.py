@@ -48,3 +48,15 @@ def test_table_before_a_batch_that_is_already_committed(spark, tmp_path):
     assert table.before("epoch1").first().crash == "old"
     table.merge(update, "epoch1")
     assert table.before("epoch1").first().crash == "old" and table.read().first().crash == "new"
+
+
+def test_merges_write_only_their_batch_until_the_table_is_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crashlens.sources.keyed.MOST_CHANGES", 3)
+    table = KeyedTable(spark, str(tmp_path / "t"), "id", "version")
+    table.reset(spark.range(0).select("id", F.col("id").alias("version"), F.lit("").alias("note")).schema)
+    for i in range(4):
+        rows = spark.createDataFrame([(0, 5 - i % 2, f"batch {i}"), (i + 1, 1, "new")], "id long, version long, note string")
+        table.merge(rows, f"b{i}")
+        assert table.batch(f"b{i}").count() == 2
+    assert {tuple(r) for r in table.read().collect()} == {(0, 5, "batch 0"), *((i, 1, "new") for i in range(1, 5))}
+    assert {tuple(r) for r in table.before("b1").collect()} == {(0, 5, "batch 0"), (1, 1, "new")}
