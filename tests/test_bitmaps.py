@@ -1,6 +1,7 @@
 """Row selection through bitmaps, and rows counted by tag sets."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,26 @@ def test_many_tag_sets_are_counted_without_pairing_them_with_rows(spark):
     want = {i: sum(holds(r, t) for r in rows) for i, t in enumerate(sets)}
     assert {r.phrase_id: r.n for r in phrases.join(counts, "set_key").collect()} == {i: n for i, n in want.items() if n}
     assert "bitmap" not in counts._jdf.queryExecution().toString()
+
+
+def test_values_are_counted_in_groups_of_rows_and_sets(spark, monkeypatch):
+    monkeypatch.setattr(search, "GROUP_ROWS", 60)
+    monkeypatch.setattr(search, "GROUP_SETS", 2)
+    # made-up rows: borough, both vehicles and injury
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["A", "B ", None]), rnd.choice("xyz"), rnd.choice(["x", "y", None]), rnd.choice(["Safe", "Killed", None])) for _ in range(400)]
+    s = spark.createDataFrame(rows, "borough string, vehicle_type_code_1 string, vehicle_type_code_2 string, person_injury string")
+    s = s.withColumn("crash_datetime", F.lit("2020-05-01 09:00:00").cast("timestamp_ntz"))
+    sets = [{"borough": "A"}, {"vehicle": "x"}, {"vehicle": "y"}, {"borough": "B", "vehicle": "x"}, {"borough": "A", "vehicle": "y"}, {"borough": "C"}]
+    tags = spark.createDataFrame([(i, d, v) for i, t in enumerate(sets) for d, v in t.items()], "phrase_id long, dimension string, value string")
+    keep = {"first": (F.col("vehicle_type_code_1"), 2), "injury": (F.col("person_injury"), None)}
+    matches, phrases = search.match_tag_sets(s, tags, keep)
+    want = set()
+    for i, t in enumerate(sets):
+        own = [r for r in rows if t.get("borough") in (None, (r[0] or "").strip()) and ("vehicle" not in t or t["vehicle"] in r[1:3])]
+        want |= {(i, None, None, len(own))} if own else set()
+        first, injury = Counter(r[1] for r in own), Counter(r[3] for r in own if r[3])
+        want |= {(i, "first", v, n) for v, n in sorted(first.items(), key=lambda x: (-x[1], x[0]))[:2]}
+        want |= {(i, "injury", v, n) for v, n in injury.items()}
+    got = phrases.join(matches, "set_key").select("phrase_id", "column", "value", "n").collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
