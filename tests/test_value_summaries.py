@@ -78,3 +78,12 @@ def test_vote_quality_summarizes_the_votes(spark, sf0001):
         assert row.confident == sum(v.confidence > 0.6 for v in own if v.confidence is not None)
         known = [v.confidence for v in own if v.confidence is not None]
         assert row.mean_confidence == pytest.approx(sum(known) / len(known))
+
+
+def test_exact_distinct_counts_take_one_narrow_row_per_value(spark):
+    # made-up values: both zeros are one value, and missing values are none
+    rows = [(1, 0.0, "a"), (2, -0.0, "a "), (3, float("nan"), ""), (3, 0.1, None), (None, None, "a")]
+    data = spark.createDataFrame(rows, "id long, x double, note string")
+    got = distinct_profile(data, "made_up")
+    assert [r.distinct_values for r in got.collect()] == [3, 2, 3]
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
