@@ -221,23 +221,26 @@ def top_person_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent values of clean person columns, placeholder labels excluded, per preset."""
     df = clean_person_table(spark, data_dir)
     placeholders = ["Does Not Apply", "Unknown"]
-    presets = [
-        ("ped_action", 10, []),
-        ("safety_equipment", 8, []),
-        ("contributing_factor_1", 10, ["Unspecified"]),
-        ("contributing_factor_2", 10, ["Unspecified"]),
-        ("bodily_injury", 10, placeholders),
-        ("complaint", 15, [*placeholders, "None Visible"]),
-    ]
-    parts = [
-        ranked_counts(df, [c], k, {c: bad} if bad else None, "persons") for c, k, bad in presets
-    ]
-    peds = df.filter(F.col("person_type") == "Pedestrian")
-    parts.append(ranked_counts(peds, ["ped_location"], 5, None, "persons"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    excluded = {
+        "contributing_factor_1": ["Unspecified"],
+        "contributing_factor_2": ["Unspecified"],
+        "bodily_injury": placeholders,
+        "complaint": [*placeholders, "None Visible"],
+    }
+    most = {
+        "ped_action": 10,
+        "safety_equipment": 8,
+        "contributing_factor_1": 10,
+        "contributing_factor_2": 10,
+        "bodily_injury": 10,
+        "complaint": 15,
+        "ped_location": 5,
+    }
+    # locations are those of pedestrians; all columns are counted in one pass
+    df = df.withColumn("ped_location", F.when(F.col("person_type") == "Pedestrian", F.col("ped_location")))
+    ranked = ranked_counts(df, list(most), max(most.values()), excluded, "persons")
+    limit = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(k)) for c, k in most.items()])
+    return ranked.filter(F.col("rank") <= limit)
 
 
 def persons_per_crash(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -87,3 +87,8 @@ def test_exact_distinct_counts_take_one_narrow_row_per_value(spark):
     got = distinct_profile(data, "made_up")
     assert [r.distinct_values for r in got.collect()] == [3, 2, 3]
     assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_top_person_values_read_the_table_once(spark, sf001):
+    plan = person_audits.top_person_values(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
