@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -32,6 +32,8 @@ from crashlens.session import scratch_dir
 
 # Average number of candidate coordinates wanted in one 3 x 3 block at the start.
 BLOCK_TARGET = 40
+# Targets whose distances one task computes, on average.
+TASK_TARGETS = 5_000
 
 
 def capped_candidates(points: DataFrame, k: int, key: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -40,10 +42,11 @@ def capped_candidates(points: DataFrame, k: int, key: str, lat: str = "lat", lon
     return points.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
-def _compute_width(df: DataFrame) -> int:
-    """Partitions for a compute-heavy join: the session's shuffle width, at least two per core."""
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int, task_rows: int) -> int:
+    """Partitions for a heavy step over ``rows``: at most ``task_rows`` in each on average, and never less
+    than the session's shuffle width or two per core."""
+    least = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(rows / task_rows))
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -93,7 +96,7 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 10, key:
         # The join inputs are small but their product is not: an explicit
         # partition count keeps adaptive execution from folding the distance
         # computation into a single task.
-        width = _compute_width(todo)
+        width = task_count(todo.sparkSession, remaining, TASK_TARGETS)
         pairs = blocks.repartition(width, "_ci", "_cj").join(cells.repartition(width, "_ci", "_cj"), ["_ci", "_cj"])
         pairs = pairs.withColumn("dist_km", F.round(haversine_km("t_lat", "t_lon", "lat", "lon"), 9))
         w = Window.partitionBy("t_lat", "t_lon").orderBy("dist_km", key)
@@ -117,32 +120,33 @@ def nearest_neighbours(points: DataFrame, targets: DataFrame, k: int = 10, key:
     return out
 
 
-def vote(neighbours: DataFrame, label: str, group: list[str]) -> DataFrame:
-    """Majority label among neighbours with a known ``label`` (ties: the label voted first).
+def vote(neighbours: DataFrame, labels: list[str], group: list[str]) -> DataFrame:
+    """Majority among neighbours for each of the columns ``labels`` (ties: the label voted first).
+
+    Returns one row per group: ``mean_km`` over all neighbours, the ordered
+    ``neighbour_km``, and ``votes``, an array with ``column_name``, ``predicted``,
+    ``confidence`` (winning votes / voting neighbours) and the ordered
+    ``neighbour_labels`` (nulls kept) of every column that some neighbour knows.
 
-    Returns per group: ``predicted``, ``confidence`` (winning votes / voting
-    neighbours), ``mean_km`` over all neighbours, and the ordered
-    ``neighbour_labels`` (nulls kept) and ``neighbour_km``.
+    A group has few neighbours, so they are gathered once and counted in place.
     """
-    ordered = neighbours.groupBy(*group).agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.col(label).alias("label"), "dist_km"))).alias("_n"),
-        F.avg("dist_km").alias("mean_km"),
-    )
-    votes = (
-        neighbours.filter(F.col(label).isNotNull())
-        .groupBy(*group, F.col(label).alias("predicted"))
-        .agg(F.count(F.lit(1)).alias("_v"), F.min("rank").alias("_first"))
-    )
-    best = votes.groupBy(*group).agg(
-        F.min_by("predicted", F.struct((-F.col("_v")).alias("v"), F.col("_first").alias("f"))).alias("predicted"),
-        F.max("_v").alias("_win"),
-        F.sum("_v").alias("_voters"),
-    )
-    return best.join(ordered, group).select(
-        *group,
-        "predicted",
-        (F.col("_win") / F.col("_voters")).alias("confidence"),
-        "mean_km",
-        F.transform("_n", lambda x: x["label"]).alias("neighbour_labels"),
-        F.transform("_n", lambda x: x["dist_km"]).alias("neighbour_km"),
+    gathered = neighbours.groupBy(*group).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "dist_km", *labels))).alias("_n"), F.avg("dist_km").alias("mean_km")
     )
+
+    def counted(label: str) -> Column:
+        own = F.transform("_n", lambda x: x[label])
+        known = F.array_compact(own)
+        distinct = F.array_distinct(known)
+        counts = F.transform(distinct, lambda x: F.size(F.filter(known, lambda y: y == x)))
+        first_best = F.array_position(counts, F.array_max(counts)).cast("int")
+        result = F.struct(
+            F.lit(label).alias("column_name"),
+            F.try_element_at(distinct, first_best).alias("predicted"),
+            (F.array_max(counts) / F.size(known)).alias("confidence"),
+            own.alias("neighbour_labels"),
+        )
+        return F.when(F.size(known) > 0, result)
+
+    votes = F.array_compact(F.array(*[counted(c) for c in labels]))
+    return gathered.select(*group, "mean_km", F.transform("_n", lambda x: x["dist_km"]).alias("neighbour_km"), votes.alias("votes"))

@@ -43,6 +43,13 @@ def test_nearest_neighbours_equal_brute_force(spark, sf0001):
         assert abs(got.confidence - counts[best][0] / sum(n for n, _ in counts.values())) < 1e-12
 
 
+def test_tasks_of_the_neighbour_vote_grow_with_the_crashes(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_CRASHES", 5, raising=False)
+    votes = neighbours.knn_borough_vote(spark, sf0001)
+    crashes = votes.select("collision_id").distinct().count()
+    assert votes.rdd.getNumPartitions() >= crashes / 5 > 8
+
+
 def test_join_size_is_sum_of_per_key_products(spark, sf001):
     audit = integration.join_audit(spark, sf001).collect()[0]
     assert integration.join_crashes_persons(spark, sf001).count() == audit.joined_rows
